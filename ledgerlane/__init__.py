@@ -15,3 +15,17 @@ The package turns the work of a per-tenant ERP data pipeline into Spark jobs:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value when Spark ships them to
+    Python workers, so executors need not have the package installed."""
+    import sys
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError, ValueError):
+        pass
+
+
+_ship_by_value()

@@ -162,25 +162,32 @@ def clean_output_path(output_root: str, tenant: str) -> str:
     return f"{output_root.rstrip('/')}/{K.CLEAN_ZONE}/{tenant.lower()}"
 
 
-def write_clean(clean: DataFrame, output_root: str, tenant: str) -> str:
+def write_clean(clean: DataFrame, output_root: str, tenant: str,
+                extra_partitions: tuple[str, ...] = ()) -> str:
     """Replace ``tenant``'s clean output, leaving its case twins' output alone.
 
     Inside the shared lower-cased folder every exact tenant owns the
-    partition ``client_id_fk=<tenant>``; dynamic partition overwrite replaces
-    only the partitions this run writes and commits them at job end, so a
-    rerun replaces instead of appending.
+    sub-folder ``tenant=<tenant>`` (the files keep every clean column).
+    Dynamic partition overwrite replaces only the partitions this run writes
+    and commits them at job end, so a rerun replaces instead of appending.
     """
     path = clean_output_path(output_root, tenant)
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("client_id_fk").parquet(path))
+    (clean.withColumn("tenant", F.col("client_id_fk"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tenant", *extra_partitions).parquet(path))
     return path
 
 
+def read_clean_folder(spark: SparkSession, path: str, schema: str = C.CLEAN_SCHEMA) -> DataFrame:
+    """Read every clean Parquet file under ``path`` with the clean schema."""
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet").parquet(path))
+
+
 def read_clean(spark: SparkSession, output_root: str, tenant: str) -> DataFrame:
-    """Read a clean folder back with the clean schema (tenant names stay text)."""
-    path = clean_output_path(output_root, tenant)
-    return (spark.read.schema(C.CLEAN_SCHEMA).option("basePath", path).parquet(path)
-            .select(*C.CLEAN_COLUMNS))
+    """Read one tenant's clean rows back (its case twins' rows are skipped)."""
+    return (read_clean_folder(spark, clean_output_path(output_root, tenant))
+            .where(F.col("client_id_fk") == tenant).select(*C.CLEAN_COLUMNS))
 
 
 def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root: str,
@@ -232,7 +239,7 @@ _NUMBER_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _SPECIAL_RE = r"[+-]?(NaN|Infinity)"
 
 
-def _parse_sql(col: str) -> str:
+def parse_sql(col: str) -> str:
     """DuckDB form of :func:`ledgerlane.functions.amounts.parse_amount`."""
     s = f"regexp_replace(replace({col}, ',', '.'), '^\\s+|\\s+$', '', 'g')"
     return (f"(CASE WHEN regexp_full_match({s}, '{_NUMBER_RE}') "
@@ -243,7 +250,7 @@ _RAW_NUMBERED = """
 WITH r AS (SELECT *, split_part(source_file, '/', 1) AS tenant FROM order_amounts_raw),
 n AS (SELECT *, row_number() OVER (PARTITION BY tenant ORDER BY source_file, line_no) AS rn FROM r),
 p AS (SELECT *, {v} AS v, {q} AS q FROM n WHERE rn > 1)
-""".format(v=_parse_sql("VALORE_ORDINE_RAW"), q=_parse_sql("TOTALE_PREVENTIVO_COMMERCIALE_RAW"))
+""".format(v=parse_sql("VALORE_ORDINE_RAW"), q=parse_sql("TOTALE_PREVENTIVO_COMMERCIALE_RAW"))
 
 CLEAN_FINANCIALS_SQL = _RAW_NUMBERED + """
 SELECT IDCOMMESSA, v AS VALORE_ORDINE, q AS TOTALE_PREVENTIVO_COMMERCIALE,
@@ -266,7 +273,7 @@ WITH t AS (SELECT VALORE_ORDINE_RAW AS raw FROM order_amounts_raw
            UNION SELECT TOTALE_PREVENTIVO_COMMERCIALE_RAW FROM order_amounts_raw),
 v AS (SELECT raw, {v} AS value FROM t WHERE raw IS NOT NULL)
 SELECT raw, value, coalesce(isnan(value) OR value > 0, false) AS passes FROM v
-""".format(v=_parse_sql("raw"))
+""".format(v=parse_sql("raw"))
 
 PARSE_AMOUNTS_DECIMAL_SQL = r"""
 WITH t AS (SELECT VALORE_ORDINE_RAW AS raw FROM order_amounts_raw
@@ -353,4 +360,4 @@ p AS (SELECT *, {v} AS v, {q} AS q FROM n WHERE rn > 1)
 SELECT source_file, IDCOMMESSA, v AS VALORE_ORDINE, q AS TOTALE_PREVENTIVO_COMMERCIALE,
        tenant AS client_id_fk, '2024-03-05' AS processed_date
 FROM p WHERE coalesce(isnan(v) OR v > 0, false)
-""".format(v=_parse_sql("VALORE_ORDINE_RAW"), q=_parse_sql("TOTALE_PREVENTIVO_COMMERCIALE_RAW"))
+""".format(v=parse_sql("VALORE_ORDINE_RAW"), q=parse_sql("TOTALE_PREVENTIVO_COMMERCIALE_RAW"))
