@@ -70,8 +70,9 @@ def drop_first_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
     then removed by an anti join that broadcasts them when their number is
     within bounds.
     """
+    ordering = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
     firsts = (df.groupBy(*by)
-              .agg(F.min(F.struct(*order, *identity)).alias("_first"))
+              .agg(F.min(F.struct(*ordering, *identity)).alias("_first"))
               .select(*[F.col(f"_first.{c}").alias(c) for c in identity]))
     return df.join(bounded_broadcast(firsts), list(identity), "left_anti")
 

@@ -27,7 +27,8 @@ def _copy_one(src_fs, src_path: str, dst_fs, dst_path: str) -> int:
     dst_fs.create_dir(parent, recursive=True)
     tmp = f"{parent}/.tmp-{uuid.uuid4().hex}"
     n = 0
-    with src_fs.open_input_stream(src_path) as s, dst_fs.open_output_stream(tmp) as d:
+    with src_fs.open_input_stream(src_path, compression=None) as s, \
+            dst_fs.open_output_stream(tmp, compression=None) as d:
         while True:
             chunk = s.read(CHUNK)
             if not chunk:
@@ -88,7 +89,7 @@ def deliver(files: DataFrame, source_root: str, authenticate: Callable[[], objec
             rows = []
             for key, name in zip(batch["key"], batch["dest_name"]):
                 try:
-                    with sfs.open_input_stream(f"{sbase}/{key}") as s:
+                    with sfs.open_input_stream(f"{sbase}/{key}", compression=None) as s:
                         status = int(put(token, name, s))
                     rows.append((key, name, "deliver", status in ok_codes, status, None, None))
                 except Exception as e:
@@ -105,7 +106,7 @@ def folder_put(target_root: str) -> Put:
         f, base = filesystem(target_root)
         f.create_dir(base, recursive=True)
         tmp = f"{base}/.tmp-{uuid.uuid4().hex}"
-        with f.open_output_stream(tmp) as d:
+        with f.open_output_stream(tmp, compression=None) as d:
             while True:
                 chunk = stream.read(CHUNK)
                 if not chunk:

@@ -207,7 +207,10 @@ def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root
     src = src.where(F.col(C.ROW_FILE).contains(own) | ~F.col(C.ROW_FILE).contains(
         f"/{K.CATALOG_ZONE}/")).withColumn("tenant", F.lit(tenant))
     if drop_first_row:
-        src = C.drop_first_row(src, ["tenant"], list(C.ROW_ID), identity=C.ROW_ID)
+        # Order by the file's key as written (Spark reports paths URL-encoded).
+        src = src.withColumn("_key", F.url_decode(
+            F.replace(F.col(C.ROW_FILE), F.lit("+"), F.lit("%2B"))))
+        src = C.drop_first_row(src, ["tenant"], ["_key", C.ROW_POS], identity=C.ROW_ID)
     value = A.parse_amount(C.VALUE_RAW)
     raw = F.col(C.VALUE_RAW)
     positive = A.is_positive_amount(value)

@@ -52,7 +52,7 @@ def write_extract(df: DataFrame, path: str, header: bool = True, mode: str = "ov
 
 def read_extract(spark: SparkSession, path: str, schema: StructType | str | None = None,
                  header: bool = True, multiline: bool = True,
-                 infer: bool = False) -> DataFrame:
+                 infer: bool = False, recursive: bool = False) -> DataFrame:
     """Read extract files back.
 
     ``multiline`` is needed when a value holds a line break; it makes each
@@ -62,6 +62,8 @@ def read_extract(spark: SparkSession, path: str, schema: StructType | str | None
     """
     reader = (spark.read.options(**DIALECT).option("header", str(header).lower())
               .option("multiLine", str(multiline).lower()))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -73,14 +75,16 @@ def read_extract(spark: SparkSession, path: str, schema: StructType | str | None
 
 
 def read_headerless(spark: SparkSession, path: str, names: Sequence[str],
-                    multiline: bool = True, with_source: bool = True) -> DataFrame:
+                    multiline: bool = True, with_source: bool = True,
+                    recursive: bool = False) -> DataFrame:
     """Read headerless files and name their columns by position, all as text.
 
     With ``with_source`` the file each row came from is kept as
-    ``source_path``.
+    ``source_path``; ``recursive`` reads every file of a folder tree.
     """
     schema = ", ".join(f"`{n}` string" for n in names)
-    df = read_extract(spark, path, schema=schema, header=False, multiline=multiline)
+    df = read_extract(spark, path, schema=schema, header=False, multiline=multiline,
+                      recursive=recursive)
     if with_source:
         df = df.withColumn("source_path", F.col("_metadata.file_path"))
     return df

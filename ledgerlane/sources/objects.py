@@ -69,7 +69,7 @@ def object_checksums(keys: DataFrame, root: str) -> DataFrame:
                 try:
                     h = hashlib.md5()
                     n = 0
-                    with f.open_input_stream(f"{base}/{key}") as s:
+                    with f.open_input_stream(f"{base}/{key}", compression=None) as s:
                         while True:
                             chunk = s.read(CHUNK)
                             if not chunk:
