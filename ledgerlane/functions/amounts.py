@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space (Java's \s class) is dropped before parsing.
-_EDGE_SPACE = r"^\s+|\s+$"
+# Surrounding white space dropped before parsing (Java's \s class: space, tab,
+# line feed, vertical tab, form feed, carriage return).
+_SPACE_CHARS = " \t\n\x0b\f\r"
 # A plain decimal number: optional sign, digits with at most one '.', and an
 # optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spelled-out special values that a float cast accepts.
 SPECIAL_PATTERN = r"^[+-]?(NaN|Infinity)\z"
+# Either of the two, tested in one pass.
+FLOAT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 # European thousands grouping with an optional decimal comma (1.234.567,89).
 GROUPED_PATTERN = r"^[+-]?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?\z"
 
@@ -34,7 +37,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Drop surrounding white space."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_SPACE_CHARS))
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -45,8 +48,7 @@ def parse_amount(c: Column | str) -> Column:
     ``1.234,56`` therefore is NULL while ``1.234`` is 1.234.
     """
     s = strip_space(F.translate(_col(c), ",", "."))
-    ok = s.rlike(NUMBER_PATTERN) | s.rlike(SPECIAL_PATTERN)
-    return F.when(ok, s.try_cast("float"))
+    return F.when(s.rlike(FLOAT_PATTERN), s.try_cast("float"))
 
 
 def is_positive_amount(parsed: Column | str) -> Column:

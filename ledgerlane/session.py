@@ -57,11 +57,16 @@ def local_path(path: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    Counting costs one small job over an already reduced side; beyond the
-    bound the DataFrame is returned unhinted and Spark shuffles both sides.
+    The side is cached while it is counted, so the count is not paid again
+    when the join runs; beyond the bound the cache is dropped and the
+    DataFrame is returned unhinted, and Spark shuffles both sides.
     """
+    df = df.cache()
     n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n <= max_rows:
+        return F.broadcast(df)
+    df.unpersist()
+    return df
 
 
 def ensure_dir(path: str) -> None:
