@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane.functions import keys as K
+from ledgerlane.operators.sequences import rank_within, with_previous
 from ledgerlane.session import bounded_broadcast
 
 
@@ -60,16 +61,15 @@ def registered_landing_files(current: DataFrame, registry: DataFrame) -> DataFra
 def flag_last_file(landing: DataFrame) -> DataFrame:
     """Number each tenant's landing files by key and flag exactly the last.
 
-    Ranks come from a per-tenant window ordered by key; a listing is small
-    next to the data it lists, and the window spills when a tenant is large.
+    Ranks come from :func:`ledgerlane.operators.sequences.rank_within`, so a
+    tenant owning most of the files is spread over many partitions; the
+    tenant's count comes from a partially aggregated count.
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy("tenant").orderBy("key")
-    n = Window.partitionBy("tenant")
-    return (landing
-            .select("key", "tenant",
-                    F.row_number().over(w).cast("int").alias("file_no"),
-                    F.count(F.lit(1)).over(n).cast("int").alias("n_files"))
+    ranked = rank_within(landing.select("key", "tenant"), ["tenant"], ["key"], "file_no")
+    counts = landing.groupBy("tenant").agg(F.count(F.lit(1)).alias("n_files"))
+    return (ranked.join(bounded_broadcast(counts), "tenant")
+            .select("key", "tenant", F.col("file_no").cast("int").alias("file_no"),
+                    F.col("n_files").cast("int").alias("n_files"))
             .withColumn("last_file", F.when(F.col("file_no") == F.col("n_files"), "True")
                         .otherwise("False")))
 
@@ -102,18 +102,17 @@ def storage_by_tenant_zone(current: DataFrame) -> DataFrame:
 def unchanged_reuploads(inventory: DataFrame) -> DataFrame:
     """Versions whose etag repeats the immediately preceding version of the same key.
 
-    The window partitions by key; versions of one key are few next to the
-    listing.  A delete marker in between breaks the chain.
+    Versions are ranked per key by (modified, version_id) and joined to
+    their predecessor on (key, rank), so a key with very many versions is
+    not sorted in one task.  A delete marker in between breaks the chain.
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy("key").orderBy("modified", "version_id")
-    prev = F.lag(F.struct("etag", "is_delete_marker")).over(w)
-    return (inventory
-            .select("key", "version_id", "modified", "etag", "is_delete_marker",
-                    prev.alias("prev"))
-            .where(~F.col("is_delete_marker") & F.col("etag").isNotNull()
-                   & ~F.col("prev.is_delete_marker")
-                   & (F.col("prev.etag") == F.col("etag")))
+    ranked = rank_within(inventory.select("key", "version_id", "modified", "etag",
+                                          "is_delete_marker"),
+                         ["key"], ["modified", "version_id"], "_v")
+    j = with_previous(ranked, ["key"], "_v", ["etag", "is_delete_marker"])
+    return (j.where(~F.col("is_delete_marker") & F.col("etag").isNotNull()
+                    & ~F.col("prev_is_delete_marker")
+                    & (F.col("prev_etag") == F.col("etag")))
             .select("key", "version_id", "modified"))
 
 
