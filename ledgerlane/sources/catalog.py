@@ -26,7 +26,8 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
     With ``columns`` every column is declared as text (ids keep their
     leading zeros); otherwise the schema is inferred from the files.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
     name = f"{quote_ident(database)}.{quote_ident(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     opts = dict(DIALECT)
