@@ -218,3 +218,38 @@ def latest_files(raw: DataFrame) -> DataFrame:
     return (raw.groupBy("tenant")
             .agg(F.max(F.struct("landed_at", "source_file")).alias("_l"))
             .select(F.col("_l.source_file").alias("source_file")))
+
+
+# Order-date classes of the date profile.
+DATE_CLASSES = ("missing", "placeholder", "dmy", "iso", "impossible", "other")
+
+
+def order_dates(raw: DataFrame) -> DataFrame:
+    """Classify each raw order-date text and parse it where it is a real date.
+
+    ``dmy`` is ``dd/mm/yyyy`` and ``iso`` is ``yyyy-mm-dd``, both real
+    calendar dates; ``placeholder`` is ``00/00/0000``; ``impossible`` has
+    one of the two shapes but no such day exists; ``missing`` is NULL or
+    blank; anything else is ``other``.
+    """
+    s = A.strip_space("DATA_ORDINE")
+    dmy = F.try_to_timestamp(s, F.lit("dd/MM/yyyy")).cast("date")
+    iso = F.try_to_timestamp(s, F.lit("yyyy-MM-dd")).cast("date")
+    shaped = s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z") | s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    cls = (F.when(F.col("DATA_ORDINE").isNull() | (s == ""), "missing")
+            .when(s == "00/00/0000", "placeholder")
+            .when(s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z") & dmy.isNotNull(), "dmy")
+            .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & iso.isNotNull(), "iso")
+            .when(shaped, "impossible")
+            .otherwise("other"))
+    return raw.withColumn("date_class", cls).withColumn(
+        "order_date", F.when(cls == "dmy", dmy).when(cls == "iso", iso))
+
+
+def order_date_profile(raw: DataFrame) -> DataFrame:
+    """Rows per tenant and date class, with the dates that lie after landing."""
+    dated = order_dates(raw)
+    return (dated.groupBy(K.first_segment("source_file").alias("tenant"), "date_class")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(F.col("order_date") > F.to_date("landed_at")).alias("after_landing"),
+                 F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")))

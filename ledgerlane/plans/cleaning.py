@@ -144,6 +144,11 @@ def approx_distinct_customers(spark: SparkSession, root: str, rsd: float = 0.01)
                  .alias("distinct_customers")))
 
 
+def order_date_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Order-date formats per tenant: real dates, placeholders, impossible days."""
+    return C.order_date_profile(read_table(spark, root, RAW_TABLE))
+
+
 def latest_snapshot_clean(spark: SparkSession, root: str,
                           run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Clean rows of each tenant's most recently landed file only."""
@@ -364,3 +369,25 @@ SELECT source_file, IDCOMMESSA, v AS VALORE_ORDINE, q AS TOTALE_PREVENTIVO_COMME
        tenant AS client_id_fk, '2024-03-05' AS processed_date
 FROM p WHERE coalesce(isnan(v) OR v > 0, false)
 """.format(v=parse_sql("VALORE_ORDINE_RAW"), q=parse_sql("TOTALE_PREVENTIVO_COMMERCIALE_RAW"))
+
+ORDER_DATE_PROFILE_SQL = r"""
+WITH s AS (SELECT split_part(source_file, '/', 1) AS tenant, DATA_ORDINE AS d,
+                  regexp_replace(DATA_ORDINE, '^\s+|\s+$', '', 'g') AS s, landed_at
+           FROM order_amounts_raw),
+c AS (SELECT tenant, landed_at,
+             CASE WHEN d IS NULL OR s = '' THEN 'missing'
+                  WHEN s = '00/00/0000' THEN 'placeholder'
+                  WHEN regexp_full_match(s, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                       AND try_strptime(s, '%d/%m/%Y') IS NOT NULL THEN 'dmy'
+                  WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       AND try_strptime(s, '%Y-%m-%d') IS NOT NULL THEN 'iso'
+                  WHEN regexp_full_match(s, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                       OR regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'impossible'
+                  ELSE 'other' END AS date_class, s FROM s),
+p AS (SELECT *, CASE WHEN date_class = 'dmy' THEN CAST(strptime(s, '%d/%m/%Y') AS DATE)
+                     WHEN date_class = 'iso' THEN CAST(strptime(s, '%Y-%m-%d') AS DATE) END
+                AS order_date FROM c)
+SELECT tenant, date_class, count(*) AS rows,
+       count(*) FILTER (WHERE order_date > CAST(landed_at AS DATE)) AS after_landing,
+       min(order_date) AS first_date, max(order_date) AS last_date
+FROM p GROUP BY ALL"""

@@ -17,6 +17,7 @@ CASES = [
      J.TOP_TENANTS_BY_CLEAN_VALUE_SQL),
     ("duplicate_order_ids", J.duplicate_order_ids, J.DUPLICATE_ORDER_IDS_SQL),
     ("latest_snapshot_clean", J.latest_snapshot_clean, J.LATEST_SNAPSHOT_CLEAN_SQL),
+    ("order_date_profile", J.order_date_profile, J.ORDER_DATE_PROFILE_SQL),
 ]
 
 
