@@ -128,10 +128,10 @@ def prefix_leaks(current: DataFrame, registry: DataFrame) -> DataFrame:
 
     Raw prefix ``T/raw_data``, clean prefix ``clean_data/lower(T)``; a key
     leaks when it starts with the prefix but not with the prefix plus ``/``.
-    Raw-side candidates are found by an equi-join on the first segment.
-    Clean-side candidates need a prefix test against every tenant; the
-    registry is broadcast after a size check, and beyond the bound the second
-    segment's prefixes are matched by an equi-join instead.
+    Both sides are equi-joins: raw candidates on the key's first segment,
+    clean candidates on the leading characters of the key's second segment,
+    cut at each distinct length of a lower-cased tenant name (a handful of
+    numbers read from the registry).
     """
     files = current.where(~K.is_folder_marker("key")).select("key")
     tenants = registry.select("tenant").distinct()
@@ -143,19 +143,19 @@ def prefix_leaks(current: DataFrame, registry: DataFrame) -> DataFrame:
                   & ~F.col("key").startswith(F.concat(raw_prefix, F.lit("/"))))
            .select("tenant", "key", F.lit("raw").alias("zone")))
 
-    clean_files = files.where(F.col("key").startswith(f"{K.CLEAN_ZONE}/"))
-    lowered = tenants.withColumn("prefix", F.concat(F.lit(f"{K.CLEAN_ZONE}/"), F.lower("tenant")))
-    if tenants.count() <= 10_000:
-        cand = clean_files.join(F.broadcast(lowered), F.col("key").startswith(F.col("prefix")))
-    else:
-        seg = K.segment("key", 2)
-        cand = (clean_files
-                .withColumn("n", F.explode(F.sequence(F.lit(1), F.greatest(F.length(seg), F.lit(1)))))
-                .withColumn("prefix", F.concat(F.lit(f"{K.CLEAN_ZONE}/"),
-                                               F.substring(seg, 1, F.col("n"))))
-                .join(lowered, "prefix")
-                .where(F.col("key").startswith(F.col("prefix"))))
-    clean = (cand.where(~F.col("key").startswith(F.concat(F.col("prefix"), F.lit("/"))))
+    lowered = tenants.withColumn("cut", F.lower("tenant"))
+    lengths = sorted(r[0] for r in lowered.select(F.length("cut")).distinct().collect()
+                     if r[0] is not None)
+    if not lengths:
+        return raw
+    seg = K.segment("key", 2)
+    cand = (files.where(F.col("key").startswith(f"{K.CLEAN_ZONE}/"))
+            .withColumn("_len", F.explode(F.array(*[F.lit(n) for n in lengths])))
+            .where(F.length(seg) >= F.col("_len"))
+            .withColumn("cut", F.substring(seg, 1, F.col("_len")))
+            .join(bounded_broadcast(lowered), "cut"))
+    prefix = F.concat(F.lit(f"{K.CLEAN_ZONE}/"), F.col("cut"))
+    clean = (cand.where(~F.col("key").startswith(F.concat(prefix, F.lit("/"))))
              .select("tenant", "key", F.lit("clean").alias("zone")))
     return raw.unionByName(clean)
 
