@@ -11,6 +11,7 @@ from ledgerlane.operators import customers as CU
 from ledgerlane.operators import joins as JN
 from ledgerlane.operators import ledger as LG
 from ledgerlane.operators import tenants as TN
+from ledgerlane.sources import versioned
 from ledgerlane.sources.tables import read_table
 
 # Input tables whose row counts the extract and cleaning jobs report.
@@ -24,6 +25,35 @@ def customer_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     return CU.latest_per_customer(read_table(spark, root, "customer_master"))
 
 
+CUSTOMER_SCHEMA = ("customer_id bigint, tenant string, customer_code string, name string, "
+                   "vat_number string, email string, city string, country string, "
+                   "updated_at timestamp_ntz, extracted_at timestamp_ntz")
+HISTORY_SCHEMA = ("customer_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+                  "is_current boolean, tenant string, name string, vat_number string, "
+                  "email string, city string, country string")
+
+
+def upsert_customer_snapshots(spark: SparkSession, target_root: str,
+                              snapshots: DataFrame) -> int:
+    """Merge landed snapshots into the current-customer table at ``target_root``.
+
+    The newest row per customer wins, so an older snapshot applied later
+    never replaces a newer row and re-applying a snapshot changes nothing.
+    Returns the version written.
+    """
+    return versioned.merge(spark, target_root, CUSTOMER_SCHEMA, snapshots, CU.upsert)
+
+
+def merge_customer_history(spark: SparkSession, target_root: str, snapshots: DataFrame) -> int:
+    """Merge snapshots into the validity-interval history table at ``target_root``.
+
+    Re-merging a snapshot changes nothing.  The table keeps one row per run
+    of unchanged attributes, so snapshots should arrive in time order: a late
+    snapshot falling inside a stored run can split it only at its own time.
+    """
+    return versioned.merge(spark, target_root, HISTORY_SCHEMA, snapshots, CU.merge_history)
+
+
 def customer_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots in which a customer's tracked attributes changed."""
     return CU.change_log(read_table(spark, root, "customer_master"))
