@@ -52,9 +52,12 @@ def parse_amount(c: Column | str) -> Column:
 
 
 def is_positive_amount(parsed: Column | str) -> Column:
-    """The validation rule: above zero, NaN and Infinity included; NULL fails."""
+    """The validation rule: above zero, NaN and Infinity included; NULL fails.
+
+    Works for float and decimal amounts alike.
+    """
     p = _col(parsed)
-    return F.coalesce(F.isnan(p) | (p > F.lit(0.0)), F.lit(False))
+    return F.coalesce(F.isnan(p.cast("double")) | (p > F.lit(0)), F.lit(False))
 
 
 def parse_amount_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:

@@ -77,19 +77,30 @@ def drop_first_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
     return df.join(bounded_broadcast(firsts), list(identity), "left_anti")
 
 
-def parsed_amounts(df: DataFrame) -> DataFrame:
-    """Add ``VALORE_ORDINE`` and ``TOTALE_PREVENTIVO_COMMERCIALE`` parsed as floats."""
-    return df.withColumns({"VALORE_ORDINE": A.parse_amount(VALUE_RAW),
-                           "TOTALE_PREVENTIVO_COMMERCIALE": A.parse_amount(QUOTE_RAW)})
+def parsed_amounts(df: DataFrame, amount_mode: str = "float") -> DataFrame:
+    """Add ``VALORE_ORDINE`` and ``TOTALE_PREVENTIVO_COMMERCIALE`` parsed.
+
+    ``amount_mode`` ``float`` reads a decimal comma into a 32-bit float;
+    ``decimal`` reads exact cents as decimal(18,2) and understands European
+    thousands grouping (``1.234,56``).
+    """
+    if amount_mode == "float":
+        parse = A.parse_amount
+    elif amount_mode == "decimal":
+        parse = A.parse_amount_decimal
+    else:
+        raise ValueError(f"unknown amount_mode {amount_mode!r}")
+    return df.withColumns({"VALORE_ORDINE": parse(VALUE_RAW),
+                           "TOTALE_PREVENTIVO_COMMERCIALE": parse(QUOTE_RAW)})
 
 
 def clean_rows(df: DataFrame, run_ts: datetime, tenant_col: str = "tenant",
-               keep: Sequence[str] = ()) -> DataFrame:
+               keep: Sequence[str] = (), amount_mode: str = "float") -> DataFrame:
     """Parse, keep positive order values, and project the clean columns.
 
     ``keep`` names extra input columns to carry in front of the clean ones.
     """
-    parsed = parsed_amounts(df)
+    parsed = parsed_amounts(df, amount_mode)
     return (parsed.where(A.is_positive_amount("VALORE_ORDINE"))
             .select(*keep,
                     F.col(ORDER_ID).cast("string").alias("IDCOMMESSA"),
@@ -99,7 +110,7 @@ def clean_rows(df: DataFrame, run_ts: datetime, tenant_col: str = "tenant",
 
 
 def clean_financials(raw: DataFrame, run_ts: datetime, first_row_scope: str = "tenant",
-                     keep: Sequence[str] = ()) -> DataFrame:
+                     keep: Sequence[str] = (), amount_mode: str = "float") -> DataFrame:
     """The cleaning job over a raw table with row identity and ``tenant``.
 
     ``first_row_scope`` is ``tenant`` (one row per tenant's table, smallest
@@ -111,7 +122,7 @@ def clean_financials(raw: DataFrame, run_ts: datetime, first_row_scope: str = "t
         raw = drop_first_row(raw, ["source_file"], ["line_no"])
     elif first_row_scope != "none":
         raise ValueError(f"unknown first_row_scope {first_row_scope!r}")
-    return clean_rows(raw, run_ts, keep=keep)
+    return clean_rows(raw, run_ts, keep=keep, amount_mode=amount_mode)
 
 
 def drop_report(rows: DataFrame, by: Sequence[str] = ("tenant",)) -> DataFrame:

@@ -197,10 +197,11 @@ def read_clean(spark: SparkSession, output_root: str, tenant: str) -> DataFrame:
 
 def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root: str,
                   run_ts: datetime, table: str = CATALOG_TABLE,
-                  drop_first_row: bool = True) -> dict:
+                  drop_first_row: bool = True, amount_mode: str = "float") -> dict:
     """Clean one tenant's catalog table and write it as Parquet.
 
-    The table is read with every column as text.  When several tenants share
+    The table is read with every column as text.  ``amount_mode`` ``decimal``
+    writes exact decimal(18,2) amounts instead of 32-bit floats.  When several tenants share
     the catalog database (case twins), only rows from files staged under
     this tenant's own folder are taken.  Row counts are observed during the
     write, so the data-quality report costs no extra pass; dropped rows are
@@ -216,7 +217,7 @@ def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root
         src = src.withColumn("_key", F.url_decode(
             F.replace(F.col(C.ROW_FILE), F.lit("+"), F.lit("%2B"))))
         src = C.drop_first_row(src, ["tenant"], ["_key", C.ROW_POS], identity=C.ROW_ID)
-    value = A.parse_amount(C.VALUE_RAW)
+    value = (A.parse_amount if amount_mode == "float" else A.parse_amount_decimal)(C.VALUE_RAW)
     raw = F.col(C.VALUE_RAW)
     positive = A.is_positive_amount(value)
     obs = Observation(f"dq_{tenant}")
@@ -227,7 +228,7 @@ def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root
         F.count_if(raw.isNull()).alias("missing"),
         F.count_if(raw.isNotNull() & value.isNull()).alias("unparseable"),
         F.count_if(value.isNotNull() & ~positive).alias("non_positive"))
-    clean = C.clean_rows(observed, run_ts).select(*C.CLEAN_COLUMNS)
+    clean = C.clean_rows(observed, run_ts, amount_mode=amount_mode).select(*C.CLEAN_COLUMNS)
     path = write_clean(clean, output_root, tenant)
     m = obs.get
     report = {"tenant": tenant, "path": path, **m,

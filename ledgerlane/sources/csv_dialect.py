@@ -52,7 +52,8 @@ def write_extract(df: DataFrame, path: str, header: bool = True, mode: str = "ov
 
 def read_extract(spark: SparkSession, path: str, schema: StructType | str | None = None,
                  header: bool = True, multiline: bool = True,
-                 infer: bool = False, recursive: bool = False) -> DataFrame:
+                 infer: bool = False, recursive: bool = False,
+                 corrupt_column: str | None = None) -> DataFrame:
     """Read extract files back.
 
     ``multiline`` is needed when a value holds a line break; it makes each
@@ -64,6 +65,11 @@ def read_extract(spark: SparkSession, path: str, schema: StructType | str | None
               .option("multiLine", str(multiline).lower()))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
+    if corrupt_column is not None:
+        # Keep malformed lines: their text lands in ``corrupt_column`` and the
+        # typed columns are NULL; declare the column (text) in ``schema``.
+        reader = reader.option("mode", "PERMISSIVE") \
+            .option("columnNameOfCorruptRecord", corrupt_column)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:

@@ -33,3 +33,16 @@ def test_inferred_header_loses_the_bom(spark, workdir):
     path = os.path.join(workdir, "extract2")
     write_extract(df, path)
     assert read_extract(spark, path).columns == ["ID", "t"]
+
+
+def test_malformed_lines_are_kept_aside(spark, workdir):
+    # A made-up extract with one line whose number does not parse.
+    path = os.path.join(workdir, "bad")
+    os.makedirs(path)
+    with open(os.path.join(path, "x.csv"), "w", encoding="utf-8") as f:
+        f.write("﻿ID;n\n1;2\nnot-a-number;3\n")
+    df = read_extract(spark, path, schema="ID long, n long, _bad string", multiline=False,
+                      corrupt_column="_bad")
+    rows = sorted(df.collect(), key=repr)
+    assert (1, 2, None) in [tuple(r) for r in rows]
+    assert any(r._bad == "not-a-number;3" for r in rows)

@@ -114,3 +114,16 @@ def test_key_helpers(spark):
 def test_transfer_ok(spark, status, ok):
     df = spark.createDataFrame([(status,)], "s int")
     assert df.select(transfer_ok("s").alias("ok")).first().ok is ok
+
+
+def test_decimal_mode_of_the_cleaning_chain(spark):
+    from datetime import datetime
+
+    from ledgerlane.operators import cleaning as C
+    rows = [("1", "1.234,56", "12,5"), ("2", "0,004", None), ("3", "NaN", "1"), ("4", "-1", "2")]
+    df = spark.createDataFrame(rows, "IDCOMMESSA string, VALORE_ORDINE_RAW string, "
+                                     "TOTALE_PREVENTIVO_COMMERCIALE_RAW string") \
+        .withColumn("tenant", F.lit("T"))
+    out = C.clean_rows(df, datetime(2024, 3, 5), amount_mode="decimal").collect()
+    assert [(r.IDCOMMESSA, r.VALORE_ORDINE, r.TOTALE_PREVENTIVO_COMMERCIALE) for r in out] == \
+        [("1", Decimal("1234.56"), Decimal("12.50"))]

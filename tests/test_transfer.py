@@ -108,3 +108,10 @@ def test_folder_put_writes_bytes(spark, store, workdir):
     assert out[0].ok and out[0].status == 201
     with open(os.path.join(drive, "a.tar.gz"), "rb") as f:
         assert f.read() == FILES["Acme/raw_data/erp/a.tar.gz"]
+
+
+def test_binary_source_skips_what_the_listing_keeps(spark, store):
+    from ledgerlane.sources.objects import read_binary
+    seen = {r.path.rsplit("/", 1)[1] for r in read_binary(spark, f"{store}/Acme/raw_data").collect()}
+    assert "sales.csv" in seen and "a.tar.gz" in seen
+    assert "_u.csv" not in seen and ".env" not in seen
