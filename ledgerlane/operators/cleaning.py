@@ -65,16 +65,35 @@ def drop_first_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
     """Remove exactly one row per group ``by``: the smallest by ``order``.
 
     Copies of the first row are told apart by the row identity, so one copy
-    goes and the others stay.  The groups' first rows are found with a
-    partially aggregated minimum (a hot group costs one row per map task),
-    then removed by an anti join that broadcasts them when their number is
-    within bounds.
+    goes and the others stay.  The work avoids sorting the data:
+
+    1. a hash aggregate takes the minimum of the last order column per
+       (group, leading order columns) - one row per file for the usual
+       ``(source_file, line_no)`` order;
+    2. the group's first key is the minimum over that small result;
+    3. the rows holding a first key (the first line and its copies) are
+       found with a broadcast join, and the smallest identity among them is
+       the one row removed by a broadcast anti join.
+
+    Every broadcast side is counted first and shuffled instead when large.
     """
-    ordering = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    firsts = (df.groupBy(*by)
-              .agg(F.min(F.struct(*ordering, *identity)).alias("_first"))
-              .select(*[F.col(f"_first.{c}").alias(c) for c in identity]))
-    return df.join(bounded_broadcast(firsts), list(identity), "left_anti")
+    by, order, identity = list(by), list(order), list(identity)
+    lead, last = order[:-1], order[-1]
+    per_lead = df.groupBy(*by, *lead).agg(F.min(last).alias(last))
+    if lead:
+        ordering = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+        first_keys = (per_lead.groupBy(*by)
+                      .agg(F.min(F.struct(*ordering)).alias("_k"))
+                      .select(*by, *[F.col(f"_k._o{i}").alias(c) for i, c in enumerate(order)]))
+    else:
+        first_keys = per_lead
+    keys = [*by, *order]
+    candidates = df.select(*keys, *identity).join(bounded_broadcast(first_keys), keys)
+    ids = [F.col(c).alias(f"_i{i}") for i, c in enumerate(identity)]
+    firsts = (candidates.groupBy(*by)
+              .agg(F.min(F.struct(*ids)).alias("_first"))
+              .select(*[F.col(f"_first._i{i}").alias(c) for i, c in enumerate(identity)]))
+    return df.join(bounded_broadcast(firsts), identity, "left_anti")
 
 
 def parsed_amounts(df: DataFrame, amount_mode: str = "float") -> DataFrame:
