@@ -241,3 +241,15 @@ SELECT 'archive' AS action, max(key) AS key, dest_key, arg_max(size, key) AS siz
 UNION ALL
 SELECT 'stage', max(key), dest_key, arg_max(size, key), arg_max(etag, key)
 FROM s2 GROUP BY dest_key"""
+
+REGISTER_STAGED_TABLES_SQL = "WITH " + CURRENT_CTE + """,
+s AS (SELECT split_part(key, '/', 1) AS tenant, split_part(key, '/', 3) AS table_name, size
+      FROM cur WHERE NOT ends_with(key, '/') AND split_part(key, '/', 2) = 'data_catalog'
+        AND len(string_split(key, '/')) >= 4),
+f AS (SELECT r.catalog_db, s.table_name, s.tenant, count(*) AS files, sum(s.size) AS bytes
+      FROM s JOIN tenant_registry r USING (tenant) GROUP BY ALL)
+SELECT catalog_db, table_name,
+       list_sort(list(tenant || '/data_catalog/' || table_name)) AS locations,
+       list_sort(list(tenant)) AS tenants, CAST(sum(files) AS BIGINT) AS files,
+       CAST(sum(bytes) AS BIGINT) AS bytes
+FROM f GROUP BY catalog_db, table_name"""
