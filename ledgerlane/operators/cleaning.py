@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlane.functions import amounts as A
 from ledgerlane.functions import keys as K
-from ledgerlane.session import DEFAULT_BROADCAST_ROWS
+from ledgerlane.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 VALUE_RAW = "VALORE_ORDINE_RAW"
 QUOTE_RAW = "TOTALE_PREVENTIVO_COMMERCIALE_RAW"
@@ -61,7 +61,7 @@ def with_tenant(raw: DataFrame, source_col: str = "source_file") -> DataFrame:
 
 
 def drop_first_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
-                   identity: Sequence[str] = ROW_ID) -> DataFrame:
+                   identity: Sequence[str] = ROW_ID, method: str = "lookup") -> DataFrame:
     """Remove exactly one row per group ``by``: the smallest by ``order``.
 
     Copies of the first row are told apart by the row identity, so one copy
@@ -78,8 +78,23 @@ def drop_first_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
     The first keys are counted before they are broadcast (one per group);
     the removed rows, one per group too, follow the same verdict.  Beyond
     the bound both joins shuffle instead.
+
+    That reads the (narrow) key columns three times, which columnar input
+    makes cheap.  For text input, where every read parses the whole file,
+    ``method="single"`` finds the first rows with one partially aggregated
+    minimum over (order, identity) instead: one extra read, at the price of
+    a sort-based aggregate.
     """
     by, order, identity = list(by), list(order), list(identity)
+    if method == "single":
+        ordering = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+        ids = [F.col(c).alias(f"_i{i}") for i, c in enumerate(identity)]
+        firsts = (df.groupBy(*by)
+                  .agg(F.min(F.struct(*ordering, *ids)).alias("_first"))
+                  .select(*[F.col(f"_first._i{i}").alias(c) for i, c in enumerate(identity)]))
+        return df.join(bounded_broadcast(firsts), identity, "left_anti")
+    if method != "lookup":
+        raise ValueError(f"unknown method {method!r}")
     lead, last = order[:-1], order[-1]
     per_lead = df.groupBy(*by, *lead).agg(F.min(last).alias(last))
     if lead:

@@ -216,7 +216,8 @@ def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root
         # Order by the file's key as written (Spark reports paths URL-encoded).
         src = src.withColumn("_key", F.url_decode(
             F.replace(F.col(C.ROW_FILE), F.lit("+"), F.lit("%2B"))))
-        src = C.drop_first_row(src, ["tenant"], ["_key", C.ROW_POS], identity=C.ROW_ID)
+        src = C.drop_first_row(src, ["tenant"], ["_key", C.ROW_POS], identity=C.ROW_ID,
+                               method="single")
     value = (A.parse_amount if amount_mode == "float" else A.parse_amount_decimal)(C.VALUE_RAW)
     raw = F.col(C.VALUE_RAW)
     positive = A.is_positive_amount(value)

@@ -56,3 +56,14 @@ def test_prefix_aggregates_equal_windows(spark, block):
         Window.unboundedPreceding, -1)).alias("m"))
     assert sorted(map(tuple, got.select("o", "m").collect())) == \
         sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("method", ["lookup", "single"])
+def test_first_row_methods_agree(spark, method):
+    from ledgerlane.operators.cleaning import drop_first_row
+    # Made-up lines: file f1 repeats its first line, f0 is smaller and has one line.
+    rows = [("T", "f1", 1, "a", 0), ("T", "f1", 1, "a", 1), ("T", "f1", 2, "b", 2),
+            ("T", "f0", 5, "c", 3), ("U", "g", 3, "d", 4), ("U", "g", 3, "d", 5)]
+    df = spark.createDataFrame(rows, "t string, f string, line long, v string, rid long")
+    out = drop_first_row(df, ["t"], ["f", "line"], identity=["rid"], method=method)
+    assert sorted(r.rid for r in out.collect()) == [0, 1, 2, 5]
