@@ -7,9 +7,11 @@ repeated rows of a rerun extract collapse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlane.operators.sequences import rank_within, with_previous
+
 CUSTOMER_COLUMNS = ("customer_id", "tenant", "customer_code", "name", "vat_number", "email",
                     "city", "country", "updated_at", "extracted_at")
 TRACKED = ("name", "vat_number", "email", "city", "country")
@@ -37,17 +39,23 @@ def upsert(target: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _with_previous(snapshots: DataFrame) -> DataFrame:
+    """Distinct snapshots with the previous snapshot's tracked attributes.
+
+    Snapshots are ranked per customer by time (range-partitioned, so one
+    customer with very many snapshots spans several partitions) and joined
+    to their predecessor on (customer, rank).
+    """
     distinct = snapshots.dropDuplicates(["customer_id", "extracted_at"])
-    w = Window.partitionBy("customer_id").orderBy("extracted_at")
-    return distinct.withColumn("_prev", F.lag(F.struct(*TRACKED)).over(w))
+    ranked = rank_within(distinct, ["customer_id"], ["extracted_at"], "_k")
+    return with_previous(ranked, ["customer_id"], "_k", TRACKED, prefix="_p_")
 
 
 def change_log(snapshots: DataFrame) -> DataFrame:
     """Snapshots after the first whose tracked attributes differ from the previous one."""
     changed = F.array_compact(F.array(*[
-        F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c)) for c in TRACKED]))
+        F.when(~F.col(c).eqNullSafe(F.col(f"_p_{c}")), F.lit(c)) for c in TRACKED]))
     return (_with_previous(snapshots)
-            .where(F.col("_prev").isNotNull())
+            .where(F.col("_p__exists").isNotNull())
             .select("customer_id", "extracted_at", changed.alias("changed_columns"))
             .where(F.size("changed_columns") > 0))
 
@@ -56,16 +64,17 @@ def history_intervals(snapshots: DataFrame) -> DataFrame:
     """Validity intervals, one per run of unchanged tracked attributes."""
     same = F.lit(True)
     for c in TRACKED:
-        same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
+        same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
     starts = (_with_previous(snapshots)
-              .where(F.col("_prev").isNull() | ~same)
-              .drop("_prev"))
-    w = Window.partitionBy("customer_id").orderBy("extracted_at")
-    return (starts.select("customer_id", F.col("extracted_at").alias("valid_from"),
-                          F.lead("extracted_at").over(w).alias("valid_to"),
-                          "tenant", *TRACKED)
-            .select("customer_id", "valid_from", "valid_to",
-                    F.col("valid_to").isNull().alias("is_current"), "tenant", *TRACKED))
+              .where(F.col("_p__exists").isNull() | ~same)
+              .select("customer_id", "extracted_at", "tenant", *TRACKED))
+    ranked = rank_within(starts, ["customer_id"], ["extracted_at"], "_r")
+    nxt = with_previous(ranked, ["customer_id"], "_r", ["extracted_at"], prefix="_n_",
+                        offset=-1)
+    return nxt.select("customer_id", F.col("extracted_at").alias("valid_from"),
+                      F.col("_n_extracted_at").alias("valid_to"),
+                      F.col("_n_extracted_at").isNull().alias("is_current"),
+                      "tenant", *TRACKED)
 
 
 def merge_history(target: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -88,13 +88,14 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
 
 
 def with_previous(ranked: DataFrame, group_cols: Sequence[str], rank_col: str,
-                  cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Attach the previous row's ``cols`` (rank - 1 in the same group), NULL for the first.
+                  cols: Sequence[str], prefix: str = "prev_", offset: int = 1) -> DataFrame:
+    """Attach the ``cols`` of the row ``offset`` places earlier in the same group.
 
-    An equi-join on (group, rank): every join key is unique, so the shuffle
-    spreads evenly however large a group is.
+    ``offset=1`` gives the previous row, ``offset=-1`` the next; NULL where
+    there is none.  An equi-join on (group, rank): every join key is unique,
+    so the shuffle spreads evenly however large a group is.
     """
-    prev = ranked.select(*group_cols, (F.col(rank_col) + 1).alias(rank_col),
-                         *[F.col(c).alias(prefix + c) for c in cols],
-                         F.lit(True).alias(prefix + "_exists"))
-    return ranked.join(prev, [*group_cols, rank_col], "left")
+    other = ranked.select(*group_cols, (F.col(rank_col) + offset).alias(rank_col),
+                          *[F.col(c).alias(prefix + c) for c in cols],
+                          F.lit(True).alias(prefix + "_exists"))
+    return ranked.join(other, [*group_cols, rank_col], "left")
