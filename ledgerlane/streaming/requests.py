@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from typing import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,12 @@ def validate_requests_stream(spark: SparkSession, root: str,
 
 
 def _gate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-tenant state machine: close the open batch at each marker."""
+    """Per-tenant state machine: close the open batch at each marker.
+
+    Rows are numbered into segments by the markers before them (a cumulative
+    sum), so the work per micro-batch is vectorised; only the closed batches,
+    one per marker, are visited one by one.
+    """
     tenant = key[0]
     if state.exists:
         batch_no, n_files, n_requested, last_id = state.get
@@ -67,19 +73,28 @@ def _gate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
     rows = pd.concat(list(batches), ignore_index=True)
     rows = (rows[rows["request_id"] > last_id]
             .drop_duplicates("request_id").sort_values("request_id"))
-    out = []
-    for rid, ts, member, marker in zip(rows["request_id"], rows["ts"], rows["is_member"],
-                                       rows["is_marker"]):
-        n_requested += 1
-        n_files += int(bool(member))
-        last_id = int(rid)
-        if marker:
-            out.append((tenant, batch_no, n_files, n_requested, ts))
-            batch_no, n_files, n_requested = batch_no + 1, 0, 0
-    state.update((batch_no, n_files, n_requested, last_id))
-    if out:
-        yield pd.DataFrame(out, columns=["tenant", "batch_no", "n_files", "n_requested",
-                                         "released_at"])
+    if rows.empty:
+        state.update((batch_no, n_files, n_requested, last_id))
+        return
+    marker = rows["is_marker"].to_numpy(dtype=bool)
+    member = rows["is_member"].to_numpy(dtype=bool)
+    segment = np.cumsum(marker) - marker
+    closed = int(marker.sum())
+    files = np.bincount(segment, weights=member, minlength=closed + 1).astype("int64")
+    requested = np.bincount(segment, minlength=closed + 1).astype("int64")
+    files[0] += n_files
+    requested[0] += n_requested
+    marker_ts = rows["ts"].to_numpy()[marker]
+    out = pd.DataFrame({
+        "tenant": [tenant] * closed,
+        "batch_no": np.arange(batch_no, batch_no + closed, dtype="int32"),
+        "n_files": files[:closed].astype("int32"),
+        "n_requested": requested[:closed].astype("int32"),
+        "released_at": marker_ts})
+    state.update((batch_no + closed, int(files[closed]), int(requested[closed]),
+                  int(rows["request_id"].iloc[-1])))
+    if closed:
+        yield out
 
 
 def release_stream(stream: DataFrame) -> DataFrame:
