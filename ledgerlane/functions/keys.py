@@ -48,12 +48,24 @@ def basename(c: Column | str) -> Column:
     return F.substring_index(_col(c), "/", -1)
 
 
-def table_name(name: Column | str) -> Column:
+def table_name(name: Column | str, strip_part: bool = False) -> Column:
     """Remove the last extension; leading periods do not start one.
 
     ``a.tar.gz`` gives ``a.tar``, ``.env`` stays ``.env``, ``a.`` gives ``a``.
+    With ``strip_part`` a trailing ``.part-<digits>`` is removed as well, so
+    the parts of a multi-file extract (``sales.part-00001.csv``) share the
+    table ``sales``.
     """
-    return F.regexp_replace(_col(name), r"(?s)^(\.*[^.].*)\.[^.]*$", "$1")
+    stem = F.regexp_replace(_col(name), r"(?s)^(\.*[^.].*)\.[^.]*$", "$1")
+    return F.regexp_replace(stem, r"(?s)^(.+)\.part-[0-9]+$", "$1") if strip_part else stem
+
+
+def extract_file_name(table: Column | str, part: Column | str, parts: Column | str) -> Column:
+    """Upload name of one part of an extract: ``{table}.csv``, or
+    ``{table}.part-NNNNN.csv`` when the extract has several parts."""
+    return F.when(_col(parts) <= 1, F.concat(_col(table), F.lit(".csv"))).otherwise(
+        F.concat(_col(table), F.lit(".part-"), F.lpad(_col(part).cast("string"), 5, "0"),
+                 F.lit(".csv")))
 
 
 def is_folder_marker(c: Column | str) -> Column:

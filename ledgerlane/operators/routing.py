@@ -29,13 +29,16 @@ def archive_routes(tenant_files: DataFrame, run_ts: datetime) -> DataFrame:
         K.raw_history_key("tenant", F.lit(hour), K.basename("key")).alias("dest_key"))
 
 
-def stage_routes(tenant_files: DataFrame) -> DataFrame:
-    """All (source, destination) pairs of staging by table name."""
+def stage_routes(tenant_files: DataFrame, strip_part: bool = False) -> DataFrame:
+    """All (source, destination) pairs of staging by table name.
+
+    ``strip_part`` stages every part of a multi-file extract into one table.
+    """
     base = K.basename("key")
+    table = K.table_name(base, strip_part)
     return tenant_files.select(
-        "key", "tenant", "size", "etag",
-        K.table_name(base).alias("table_name"),
-        K.catalog_key("tenant", K.table_name(base), base).alias("dest_key"))
+        "key", "tenant", "size", "etag", table.alias("table_name"),
+        K.catalog_key("tenant", table, base).alias("dest_key"))
 
 
 def greatest_source_wins(routes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

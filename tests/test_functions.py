@@ -127,3 +127,13 @@ def test_decimal_mode_of_the_cleaning_chain(spark):
     out = C.clean_rows(df, datetime(2024, 3, 5), amount_mode="decimal").collect()
     assert [(r.IDCOMMESSA, r.VALORE_ORDINE, r.TOTALE_PREVENTIVO_COMMERCIALE) for r in out] == \
         [("1", Decimal("1234.56"), Decimal("12.50"))]
+
+
+def test_extract_parts_share_a_table(spark):
+    df = spark.createDataFrame([("t", 1, 1), ("t", 2, 3), ("x.y", 1, 1)],
+                               "t string, p int, n int")
+    names = [r[0] for r in df.select(K.extract_file_name("t", "p", "n")).collect()]
+    assert names == ["t.csv", "t.part-00002.csv", "x.y.csv"]
+    back = spark.createDataFrame([(n,) for n in names + ["a.part-1", "b.tar.gz"]], "n string")
+    assert [r[0] for r in back.select(K.table_name("n", strip_part=True)).collect()] == \
+        ["t", "t", "x.y", "a", "b.tar"]
