@@ -22,6 +22,11 @@ OUTCOME_SCHEMA = ("key string, dest_key string, action string, ok boolean, statu
                   "bytes bigint, error string")
 
 
+def safe_key(key: str) -> bool:
+    """A relative key without ``..`` segments, so it stays inside its root."""
+    return bool(key) and not key.startswith("/") and ".." not in key.split("/")
+
+
 def _copy_one(src_fs, src_path: str, dst_fs, dst_path: str) -> int:
     parent = dst_path.rsplit("/", 1)[0]
     dst_fs.create_dir(parent, recursive=True)
@@ -43,8 +48,10 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
                  action: str = "copy", on_error: str = "raise") -> DataFrame:
     """Copy every ``key`` under ``source_root`` to ``dest_key`` under ``dest_root``.
 
-    The source stays in place.  Returns the outcomes; write them once before
-    reading them, since Spark may recompute a DataFrame.
+    The source stays in place.  Keys with a ``..`` segment or a leading
+    ``/`` are refused, so no copy leaves its root.  Returns the outcomes;
+    write them once before reading them, since Spark may recompute a
+    DataFrame.
     """
     if on_error not in ("raise", "continue"):
         raise ValueError(on_error)
@@ -57,6 +64,8 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
             rows = []
             for key, dest in zip(batch["key"], batch["dest_key"]):
                 try:
+                    if not (safe_key(key) and safe_key(dest)):
+                        raise ValueError("unsafe key: a '..' segment or an absolute path")
                     n = _copy_one(sfs, f"{sbase}/{key}", dfs, f"{dbase}/{dest}")
                     rows.append((key, dest, action, True, None, n, None))
                 except Exception as e:

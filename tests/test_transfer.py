@@ -115,3 +115,13 @@ def test_binary_source_skips_what_the_listing_keeps(spark, store):
     seen = {r.path.rsplit("/", 1)[1] for r in read_binary(spark, f"{store}/Acme/raw_data").collect()}
     assert "sales.csv" in seen and "a.tar.gz" in seen
     assert "_u.csv" not in seen and ".env" not in seen
+
+
+def test_unsafe_destinations_are_refused(spark, store, workdir):
+    routes = spark.createDataFrame([("Acme/raw_data/erp/sales.csv", "../escape.csv"),
+                                    ("Acme/raw_data/erp/sales.csv", "/abs.csv"),
+                                    ("Acme/raw_data/erp/sales.csv", "ok/fine.csv")],
+                                   "key string, dest_key string")
+    rows = {r.dest_key: r.ok for r in copy_objects(routes, store, on_error="continue").collect()}
+    assert rows == {"../escape.csv": False, "/abs.csv": False, "ok/fine.csv": True}
+    assert not os.path.exists(os.path.join(os.path.dirname(store), "escape.csv"))
