@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -200,22 +199,21 @@ def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root
                   drop_first_row: bool = True, amount_mode: str = "float") -> dict:
     """Clean one tenant's catalog table and write it as Parquet.
 
-    The table is read with every column as text.  ``amount_mode`` ``decimal``
-    writes exact decimal(18,2) amounts instead of 32-bit floats.  When several tenants share
+    The table is read with every column as text.  When several tenants share
     the catalog database (case twins), only rows from files staged under
     this tenant's own folder are taken.  Row counts are observed during the
     write, so the data-quality report costs no extra pass; dropped rows are
-    logged as a warning and never fail the job.
+    logged as a warning and never fail the job.  ``amount_mode`` ``decimal``
+    writes exact decimal(18,2) amounts instead of 32-bit floats.
     """
-    src = catalog.read_table(spark, catalog_db, table)
-    src = C.with_row_identity(src, parquet=False)
-    own = f"/{quote(tenant)}/{K.CATALOG_ZONE}/"
-    src = src.where(F.col(C.ROW_FILE).contains(own) | ~F.col(C.ROW_FILE).contains(
-        f"/{K.CATALOG_ZONE}/")).withColumn("tenant", F.lit(tenant))
+    src = C.with_row_identity(catalog.read_table(spark, catalog_db, table), parquet=False)
+    # The file's key as written: Spark reports paths URL-encoded.
+    src = src.withColumn("_key", F.url_decode(
+        F.replace(F.col(C.ROW_FILE), F.lit("+"), F.lit("%2B"))))
+    zone = f"/{K.CATALOG_ZONE}/"
+    src = (src.where(F.col("_key").contains(f"/{tenant}{zone}") | ~F.col("_key").contains(zone))
+           .withColumn("tenant", F.lit(tenant)))
     if drop_first_row:
-        # Order by the file's key as written (Spark reports paths URL-encoded).
-        src = src.withColumn("_key", F.url_decode(
-            F.replace(F.col(C.ROW_FILE), F.lit("+"), F.lit("%2B"))))
         src = C.drop_first_row(src, ["tenant"], ["_key", C.ROW_POS], identity=C.ROW_ID,
                                method="single")
     value = (A.parse_amount if amount_mode == "float" else A.parse_amount_decimal)(C.VALUE_RAW)

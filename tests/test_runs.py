@@ -93,3 +93,17 @@ def test_raw_landing_run_archives_then_stages(spark, workdir):
     with pytest.raises(RuntimeError):
         R.raw_landing_run(spark, workdir, ["Acme"], RUN_TS, os.path.join(workdir, "_run2"),
                           allow_collisions=False)
+
+
+def test_clean_job_with_accented_tenant(spark, workdir):
+    # Tenant name and rows made up for the test: an accent, a space and a plus sign.
+    tenant = "Pàsta e+ Co"
+    _write(workdir, f"{tenant}/data_catalog/sales_and_accounting_raw/a b.csv",
+           _sales([("1", "5,00", "", "", "", "", ""), ("2", "6,00", "", "", "", "", "")]))
+    catalog.register_table(spark, "db_pasta", "sales_and_accounting_raw",
+                           f"{workdir}/{tenant}/data_catalog/sales_and_accounting_raw",
+                           columns=C.RAW_TEXT_COLUMNS)
+    out = os.path.join(workdir, "out")
+    rep = J.run_clean_job(spark, tenant, "db_pasta", out, RUN_TS)
+    assert (rep["input_rows"], rep["kept"]) == (1, 1)
+    assert [r.IDCOMMESSA for r in J.read_clean(spark, out, tenant).collect()] == ["2"]
