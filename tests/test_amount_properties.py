@@ -41,3 +41,36 @@ def test_parse_amount_matches_independent_parse(spark, texts):
             assert g is not None and math.isnan(g), text
         else:
             assert g == w, (text, g, w)
+
+
+GROUPED = re.compile(r"[+-]?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?")
+NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def expected_decimal(text):
+    """European grouping read when the whole text looks grouped; exact value
+    rounded half away from zero to cents; None beyond 16 integer digits."""
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+    s = text.strip(" \t\n\x0b\f\r")
+    s = s.replace(".", "").replace(",", ".") if GROUPED.fullmatch(s) else s.replace(",", ".")
+    if not NUMBER.fullmatch(s):
+        return None
+    try:
+        d = Decimal(s)
+        if d.adjusted() > 40:
+            return None
+        q = d.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    return q if abs(q) < Decimal(10) ** 16 else None
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.lists(st.sampled_from(PIECES + ["1.234.567", "999"]), min_size=1,
+                         max_size=6).map("".join), min_size=20, max_size=60))
+def test_parse_amount_decimal_matches_exact_arithmetic(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, raw string")
+    got = [r.v for r in df.select("i", A.parse_amount_decimal("raw").alias("v"))
+           .orderBy("i").collect()]
+    for text, g in zip(texts, got):
+        assert g == expected_decimal(text), text
