@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlane.functions import keys as K
 from ledgerlane.operators import cleaning as C
 from ledgerlane.plans import DEFAULT_RUN_TS
-from ledgerlane.plans.cleaning import RAW_TABLE, parse_sql
+from ledgerlane.plans.cleaning import RAW_TABLE, parse_sql, write_clean
 from ledgerlane.session import scratch_path
 from ledgerlane.streaming.runner import read_sink, read_stream, sink_batches
 
@@ -35,17 +35,21 @@ def clean_batch(batch: DataFrame, run_ts: datetime) -> DataFrame:
     return kept.select(*INCREMENTAL_COLUMNS)
 
 
-def write_incremental(clean: DataFrame, clean_root: str, batch_id: int) -> None:
-    """Append a micro-batch to ``{clean_root}/{lower tenant}/tenant=<tenant>/batch=<id>``.
+def write_incremental(clean: DataFrame, output_root: str, batch_id: int) -> None:
+    """Append a micro-batch to each tenant's clean folder.
 
-    One write partitioned by lower-cased tenant, tenant and batch id; with
-    dynamic overwrite only this batch's folders are replaced.
+    Rows go to ``{output_root}/clean_data/{lower tenant}/tenant=<tenant>/batch=<id>``,
+    the batch job's layout plus a folder per micro-batch; with dynamic
+    partition overwrite a replayed micro-batch replaces only its own folders.
+    The tenants of a micro-batch (a bounded list) are written one by one from
+    rows kept for the purpose.
     """
-    (clean.withColumn("tenant_dir", F.lower("client_id_fk"))
-     .withColumn("tenant", F.col("client_id_fk"))
-     .withColumn("batch", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("tenant_dir", "tenant", "batch").parquet(clean_root))
+    clean = clean.persist()
+    tenants = [r[0] for r in clean.select("client_id_fk").distinct().collect()]
+    for tenant in tenants:
+        write_clean(clean.where(F.col("client_id_fk") == tenant).withColumn(
+            "batch", F.lit(batch_id)), output_root, tenant, extra_partitions=("batch",))
+    clean.unpersist()
 
 
 def incremental_clean_load(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS,
@@ -53,19 +57,21 @@ def incremental_clean_load(spark: SparkSession, root: str, run_ts: datetime = DE
                            folders: tuple[str, str] | None = None) -> DataFrame:
     """Clean newly landed files as a stream and return everything cleaned so far.
 
-    ``folders`` = (clean root, checkpoint) resumes an earlier run.
+    ``folders`` = (output root, checkpoint) resumes an earlier run; clean
+    rows land under ``{output root}/clean_data/``.
     """
     if folders is None:
         base = scratch_path(spark, "incremental-clean")
-        folders = (f"{base}/{K.CLEAN_ZONE}", f"{base}/checkpoint")
-    clean_root, ckpt = folders
+        folders = (base, f"{base}/checkpoint")
+    output_root, ckpt = folders
     src = read_stream(spark, root, RAW_TABLE, max_files_per_trigger=max_files_per_trigger)
     src = C.with_row_identity(src)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_incremental(clean_batch(batch, run_ts), clean_root, batch_id)
+        write_incremental(clean_batch(batch, run_ts), output_root, batch_id)
         return None
 
+    clean_root = f"{output_root.rstrip('/')}/{K.CLEAN_ZONE}"
     sink_batches(src, clean_root, ckpt, process=each)
     return read_sink(spark, clean_root, INCREMENTAL_SCHEMA).select(*INCREMENTAL_COLUMNS)
 
