@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlane.functions import amounts as A
 from ledgerlane.functions import keys as K
-from ledgerlane.session import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from ledgerlane.session import bounded_broadcast, settle
 
 VALUE_RAW = "VALORE_ORDINE_RAW"
 QUOTE_RAW = "TOTALE_PREVENTIVO_COMMERCIALE_RAW"
@@ -75,7 +75,7 @@ def drop_first_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
        found with a broadcast join, and the smallest identity among them is
        the one row removed by a broadcast anti join.
 
-    The first keys are counted before they are broadcast (one per group);
+    The first keys are measured before they are broadcast (one per group);
     the removed rows, one per group too, follow the same verdict.  Beyond
     the bound both joins shuffle instead.
 
@@ -105,17 +105,14 @@ def drop_first_row(df: DataFrame, by: Sequence[str], order: Sequence[str],
     else:
         first_keys = per_lead
     keys = [*by, *order]
-    first_keys = first_keys.cache()
-    small = first_keys.count() <= DEFAULT_BROADCAST_ROWS
-    if not small:
-        first_keys.unpersist()
+    first_keys, small = settle(first_keys)
     candidates = df.select(*keys, *identity).join(
         F.broadcast(first_keys) if small else first_keys, keys)
     ids = [F.col(c).alias(f"_i{i}") for i, c in enumerate(identity)]
     firsts = (candidates.groupBy(*by)
               .agg(F.min(F.struct(*ids)).alias("_first"))
               .select(*[F.col(f"_first._i{i}").alias(c) for i, c in enumerate(identity)]))
-    # One identity per group, so no more rows than the first keys just counted.
+    # One identity per group, so no more rows than the first keys just measured.
     return df.join(F.broadcast(firsts) if small else firsts, identity, "left_anti")
 
 

@@ -6,11 +6,12 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Broadcast a computed side only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Broadcast a computed side only when its values take at most this many bytes.
+BROADCAST_BYTES = 64 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,21 +55,34 @@ def local_path(path: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def _value_bytes(name: str, kind: T.DataType) -> Column:
+    """Approximate bytes that one value of a column takes in a hashed relation."""
+    col = F.col(f"`{name}`")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(col), F.lit(0)) + 8
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+        return F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0)) + 16
+    return F.lit(8)
 
-    The side is cached while it is counted, so the count is not paid again
-    when the join runs; beyond the bound the cache is dropped and the
-    DataFrame is returned unhinted, and Spark shuffles both sides.
+
+def settle(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Write ``df`` to the checkpoint folder once; say whether it is small.
+
+    The rows are computed anew on every call, so files that arrive during a
+    session are seen, and nothing stays behind in Spark's cache.
     """
-    df = df.cache()
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    df.unpersist()
-    return df
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    row = sum((_value_bytes(f.name, f.dataType) for f in df.schema.fields), F.lit(16))
+    total = df.agg(F.sum(row)).first()[0] or 0
+    return df, total <= max_bytes
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder (used only for local ``file:`` scratch paths)."""
-    os.makedirs(local_path(path), exist_ok=True)
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast only when its rows take at most ``max_bytes``.
+
+    Beyond the bound the DataFrame is returned unhinted, and Spark shuffles
+    both sides.
+    """
+    df, small = settle(df, max_bytes)
+    return F.broadcast(df) if small else df
