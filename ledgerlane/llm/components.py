@@ -1,0 +1,40 @@
+"""Connected components of a distributed set of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlane.session import checkpoint_root
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Return (``vertex``, ``component``): the smallest id each linked vertex reaches.
+
+    Alternates two rewirings until nothing changes: every vertex hands its
+    larger neighbours to its smallest one, then its smaller neighbours.  Each
+    keeps the components and shortens the paths, so the number of passes grows
+    with the logarithm of the longest path.  A vertex with very many links
+    costs one row per map task in the minima; its joins are split by Spark
+    as skewed.  Links with a null end and links to oneself are left out.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = (links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .where("u > v").distinct().checkpoint())
+    seen = None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        low = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (both.join(low, "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(
+            F.explode(F.array(F.struct("u", F.col("m").alias("v")),
+                              F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        edges = small.select("e.u", "e.v").where("u > v").distinct().checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    roots = edges.select(F.col("v").alias("u"), "v").distinct()
+    return edges.union(roots).select(F.col("u").alias("vertex"), F.col("v").alias("component"))
