@@ -88,9 +88,10 @@ def count_words(texts: DataFrame, limit: int = 1_000_000) -> DataFrame:
 
 
 def summed(texts: DataFrame, run: Callable, size: int) -> np.ndarray:
-    """Add up the arrays of ``size`` doubles that ``run`` yields for each task.
+    """Add up the arrays of ``size`` doubles that ``run`` returns for each task.
 
-    Arrays are added as they arrive, so no task and no driver holds them all.
+    Arrays are added as they arrive, first in ``MERGERS`` tasks and then in one, so
+    nothing holds them all and a single array reaches the driver.
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
@@ -102,9 +103,9 @@ def summed(texts: DataFrame, run: Callable, size: int) -> np.ndarray:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([run(batches).tobytes()])], names=["value"])
 
-    parts = texts.mapInArrow(each, "value binary").repartition(MERGERS)
-    rows = parts.mapInArrow(add, "value binary").collect()
-    return sum((np.frombuffer(r["value"]) for r in rows), np.zeros(size))
+    kind = "value binary"
+    parts = texts.mapInArrow(each, kind).repartition(MERGERS).mapInArrow(add, kind)
+    return np.frombuffer(parts.repartition(1).mapInArrow(add, kind).first()["value"])
 
 
 def group_words(profiles: np.ndarray, classes: int, passes: int = 15) -> np.ndarray:
