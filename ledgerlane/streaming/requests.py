@@ -1,10 +1,11 @@
 """Upload requests as a stream: continuous validation and the batch gate.
 
 Arrival order is ``request_id``.  A request logged twice may arrive in two
-micro-batches; validation drops the copy with a watermark on the request
-sequence (``request_id`` read as seconds), so its state holds only the ids
-of a bounded reorder window instead of every id ever seen.  The gate keeps,
-per tenant, only its batch number, open counts and last request id.
+micro-batches, any time apart, so both streams remember every id they have
+seen and drop its copies; nothing else is ever dropped.  For a long log, keep
+that state in Spark's RocksDB state store.  The gate holds, per tenant, only
+its batch number and open counts.  A late request joins the batch that is
+open when it arrives.
 """
 
 from __future__ import annotations
@@ -14,33 +15,21 @@ from typing import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlane.operators import requests as Q
 from ledgerlane.plans.requests import RELEASED_BATCHES_SQL, VALIDATE_UPLOAD_REQUESTS_SQL
 from ledgerlane.streaming.runner import new_run_folders, read_sink, read_stream, sink_batches
 
-# Request ids a copy may trail the newest id by and still be recognised.
-REORDER_WINDOW = 1_000_000_000
-
 VALIDATED_SCHEMA = ("request_id bigint, tenant string, source string, file_name string, "
                     "last_file string, status int, landing_key string, releases boolean")
 RELEASE_SCHEMA = ("tenant string, batch_no int, n_files int, n_requested int, "
                   "released_at timestamp_ntz")
-GATE_STATE_SCHEMA = "batch_no int, n_files int, n_requested int, last_id bigint"
-
-
-def deduplicated(stream: DataFrame, reorder_window: int = REORDER_WINDOW) -> DataFrame:
-    """Drop copies of a request id within a bounded window of the sequence."""
-    return (stream.withColumn("_seq", F.timestamp_seconds(F.col("request_id")))
-            .withWatermark("_seq", f"{int(reorder_window)} seconds")
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .drop("_seq"))
+GATE_STATE_SCHEMA = "batch_no int, n_files int, n_requested int"
 
 
-def validated_stream(stream: DataFrame, reorder_window: int = REORDER_WINDOW) -> DataFrame:
-    return Q.validate(deduplicated(stream, reorder_window))
+def validated_stream(stream: DataFrame) -> DataFrame:
+    return Q.validate(Q.distinct_requests(stream))
 
 
 def validate_requests_stream(spark: SparkSession, root: str,
@@ -67,15 +56,10 @@ def _gate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
     """
     tenant = key[0]
     if state.exists:
-        batch_no, n_files, n_requested, last_id = state.get
+        batch_no, n_files, n_requested = state.get
     else:
-        batch_no, n_files, n_requested, last_id = 1, 0, 0, -1
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = (rows[rows["request_id"] > last_id]
-            .drop_duplicates("request_id").sort_values("request_id"))
-    if rows.empty:
-        state.update((batch_no, n_files, n_requested, last_id))
-        return
+        batch_no, n_files, n_requested = 1, 0, 0
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id")
     marker = rows["is_marker"].to_numpy(dtype=bool)
     member = rows["is_member"].to_numpy(dtype=bool)
     segment = np.cumsum(marker) - marker
@@ -91,15 +75,14 @@ def _gate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
         "n_files": files[:closed].astype("int32"),
         "n_requested": requested[:closed].astype("int32"),
         "released_at": marker_ts})
-    state.update((batch_no + closed, int(files[closed]), int(requested[closed]),
-                  int(rows["request_id"].iloc[-1])))
+    state.update((batch_no + closed, int(files[closed]), int(requested[closed])))
     if closed:
         yield out
 
 
 def release_stream(stream: DataFrame) -> DataFrame:
     """Closed batches as they are released."""
-    return (Q.gate_flags(stream)
+    return (Q.gate_flags(Q.distinct_requests(stream))
             .groupBy("tenant")
             .applyInPandasWithState(_gate, RELEASE_SCHEMA, GATE_STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
