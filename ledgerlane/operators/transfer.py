@@ -16,7 +16,7 @@ from typing import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ledgerlane.sources.objects import CHUNK, filesystem
+from ledgerlane.sources.objects import CHUNK, filesystem, spread
 
 OUTCOME_SCHEMA = ("key string, dest_key string, action string, ok boolean, status int, "
                   "bytes bigint, error string")
@@ -75,7 +75,7 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
             yield pd.DataFrame(rows, columns=["key", "dest_key", "action", "ok", "status",
                                               "bytes", "error"])
 
-    return routes.select("key", "dest_key").mapInPandas(run, OUTCOME_SCHEMA)
+    return spread(routes.select("key", "dest_key")).mapInPandas(run, OUTCOME_SCHEMA)
 
 
 Put = Callable[[object, str, object], int]
@@ -106,7 +106,7 @@ def deliver(files: DataFrame, source_root: str, authenticate: Callable[[], objec
             yield pd.DataFrame(rows, columns=["key", "dest_key", "action", "ok", "status",
                                               "bytes", "error"])
 
-    return files.select("key", "dest_name").mapInPandas(run, OUTCOME_SCHEMA)
+    return spread(files.select("key", "dest_name")).mapInPandas(run, OUTCOME_SCHEMA)
 
 
 def folder_put(target_root: str) -> Put:

@@ -17,11 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 LISTING_SCHEMA = "key string, size bigint, modified timestamp_ntz"
 CHECKSUM_SCHEMA = "key string, size bigint, md5 string, error string"
 CHUNK = 8 << 20
+# Files that one task hashes, copies or sends.
+FILES_PER_TASK = 16
 
 
 def filesystem(root: str):
     """The pyarrow filesystem and base path of a store root URI or path."""
     from pyarrow import fs as pafs
+    # Hadoop's names of the S3 connector; the store and its addresses are the same.
+    for scheme in ("s3a://", "s3n://"):
+        if root.startswith(scheme):
+            root = "s3://" + root[len(scheme):]
     if "://" in root or root.startswith("file:"):
         f, base = pafs.FileSystem.from_uri(root)
     else:
@@ -29,6 +35,11 @@ def filesystem(root: str):
     return f, base.rstrip("/")
 
 
+def spread(files: DataFrame, per_task: int = FILES_PER_TASK) -> DataFrame:
+    """Deal a list of files out to enough tasks, however few partitions it came in."""
+    return files.repartition(max(1, -(-files.count() // per_task)))
+
+
 def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str] = ("",),
                  partitions: int | None = None) -> DataFrame:
     """Every object under each prefix of the store at ``root``, recursively.
@@ -81,7 +92,7 @@ def object_checksums(keys: DataFrame, root: str) -> DataFrame:
                     rows.append((key, None, None, str(e)))
             yield pd.DataFrame(rows, columns=["key", "size", "md5", "error"])
 
-    return keys.select("key").mapInPandas(hasher, CHECKSUM_SCHEMA)
+    return spread(keys.select("key")).mapInPandas(hasher, CHECKSUM_SCHEMA)
 
 
 def read_binary(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,8 @@ from ledgerlane.sources.objects import filesystem
 PREFIX = "version="
 
 
-def committed_versions(root: str) -> list[int]:
+def versions_of(root: str, committed: bool = True) -> list[int]:
+    """Version numbers in ascending order; all folders, or only committed ones."""
     from pyarrow import fs as pafs
     f, base = filesystem(root)
     if f.get_file_info(base).type != pafs.FileType.Directory:
@@ -28,14 +29,15 @@ def committed_versions(root: str) -> list[int]:
         name = info.path.rsplit("/", 1)[-1]
         if info.type == pafs.FileType.Directory and name.startswith(PREFIX) \
                 and name[len(PREFIX):].isdigit() \
-                and f.get_file_info(f"{info.path}/_SUCCESS").type == pafs.FileType.File:
+                and (not committed or f.get_file_info(
+                    f"{info.path}/_SUCCESS").type == pafs.FileType.File):
             out.append(int(name[len(PREFIX):]))
     return sorted(out)
 
 
 def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The greatest committed version; an empty table when there is none."""
-    versions = committed_versions(root)
+    versions = versions_of(root)
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{PREFIX}{versions[-1]}")
@@ -43,8 +45,11 @@ def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 def merge(spark: SparkSession, root: str, schema: str, updates: DataFrame,
           combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-    """Write ``combine(current, updates)`` as the next version; returns its number."""
-    versions = committed_versions(root)
+    """Write ``combine(current, updates)`` as the next version; returns its number.
+
+    A merge that broke off leaves a folder without a commit; its number is skipped.
+    """
+    versions = versions_of(root, committed=False)
     current = read_current(spark, root, schema)
     nxt = (versions[-1] + 1) if versions else 1
     combine(current, updates).write.mode("errorifexists").parquet(
