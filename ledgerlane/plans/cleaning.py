@@ -46,20 +46,6 @@ def dq_drop_report(spark: SparkSession, root: str) -> DataFrame:
     return C.drop_report(raw)
 
 
-def warn_drops(report: DataFrame) -> list[dict]:
-    """Log a warning per tenant with dropped rows; never fails.  Returns the rows.
-
-    The report holds one row per tenant, so collecting it is bounded.
-    """
-    rows = [r.asDict() for r in report.collect()]
-    for r in rows:
-        if r["dropped"] and r["dropped"] > 0:
-            log.warning("tenant %s: dropped %d of %d rows (missing %d, unparseable %d, "
-                        "non-positive %d)", r.get("tenant"), r["dropped"], r["input_rows"],
-                        r["missing"], r["unparseable"], r["non_positive"])
-    return rows
-
-
 def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct amount text with its float value and the positive-value verdict."""
     texts = C.distinct_amount_texts(read_table(spark, root, RAW_TABLE))
@@ -230,6 +216,11 @@ def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root
     clean = C.clean_rows(observed, run_ts, amount_mode=amount_mode).select(*C.CLEAN_COLUMNS)
     path = write_clean(clean, output_root, tenant)
     m = obs.get
+    if not m["kept"]:
+        # A write without rows replaces no partition, so the old one is emptied here.
+        escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        (spark.createDataFrame([], clean.schema).write.mode("overwrite")
+         .parquet(f"{path}/tenant={escape.escapePathName(tenant)}"))
     report = {"tenant": tenant, "path": path, **m,
               "dropped": m["missing"] + m["unparseable"] + m["non_positive"]}
     if report["dropped"] > 0:

@@ -30,7 +30,7 @@ def test_upsert_any_order_and_repeats(spark, root, workdir):
     J.upsert_customer_snapshots(spark, backward, cm.where(F.col("extracted_at").isin(halves[0])))
     assert _rows(versioned.read_current(spark, forward, J.CUSTOMER_SCHEMA)) == want
     assert _rows(versioned.read_current(spark, backward, J.CUSTOMER_SCHEMA)) == want
-    assert versioned.committed_versions(backward) == [1, 2, 3]
+    assert versioned.versions_of(backward) == [1, 2, 3]
 
 
 def test_history_merge_is_idempotent(spark, root, workdir):
