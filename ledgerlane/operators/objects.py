@@ -9,6 +9,8 @@ row per map task after the map-side combine, not a skewed sort.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -184,3 +186,26 @@ def file_audit_trail(current: DataFrame) -> DataFrame:
         (F.coalesce("n_hist", F.lit(0)) > 0).alias("archived"),
         (F.coalesce("n_cat", F.lit(0)) > 0).alias("staged"),
         (F.coalesce("n_hist", F.lit(0)) + F.coalesce("n_cat", F.lit(0))).cast("int").alias("copies"))
+
+
+def restore_plan(inventory: DataFrame, as_of: datetime) -> DataFrame:
+    """What brings each landing file back to its state at ``as_of``: keep, restore or remove.
+
+    One partially aggregated pass finds a key's version at that time and its current
+    one.  Equal content hashes count as the same content.
+    """
+    version = F.struct("modified", "version_id", "is_delete_marker", "size", "etag")
+    keys = (inventory
+            .where((K.segment("key", 2) == K.LANDING_ZONE) & ~K.is_folder_marker("key"))
+            .groupBy("key")
+            .agg(F.max(F.when(F.col("modified") <= F.lit(as_of).cast("timestamp_ntz"), version))
+                 .alias("old"), F.max(version).alias("now")))
+    was = F.coalesce(~F.col("old.is_delete_marker"), F.lit(False))
+    present = ~F.col("now.is_delete_marker")
+    same = ((F.col("old.version_id") == F.col("now.version_id"))
+            | (present & F.coalesce(F.col("old.etag") == F.col("now.etag"), F.lit(False))))
+    return (keys.where(was | present)
+            .select("key", K.first_segment("key").alias("tenant"),
+                    F.when(~was, "remove").when(same, "keep").otherwise("restore").alias("action"),
+                    *[F.when(was, F.col(f"old.{c}")).alias(c)
+                      for c in ("version_id", "size", "etag")]))

@@ -142,6 +142,12 @@ def register_staged_tables(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("files").alias("files"), F.sum("bytes").alias("bytes")))
 
 
+def restore_landing_as_of(spark: SparkSession, root: str,
+                          as_of: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Plan that brings every tenant's landing zone back to its state at ``as_of``."""
+    return O.restore_plan(read_table(spark, root, "object_inventory"), as_of)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -253,3 +259,18 @@ SELECT catalog_db, table_name,
        list_sort(list(tenant)) AS tenants, CAST(sum(files) AS BIGINT) AS files,
        CAST(sum(bytes) AS BIGINT) AS bytes
 FROM f GROUP BY catalog_db, table_name"""
+
+RESTORE_LANDING_AS_OF_SQL = """
+WITH v AS (SELECT *, modified <= TIMESTAMP '2024-03-05 07:59:00' AS before FROM object_inventory
+           WHERE split_part(key, '/', 2) = 'raw_data' AND NOT ends_with(key, '/')),
+r AS (SELECT *, row_number() OVER (PARTITION BY key, before ORDER BY modified DESC, version_id DESC)
+             AS k_old,
+             row_number() OVER (PARTITION BY key ORDER BY modified DESC, version_id DESC) AS k_now
+      FROM v),
+o AS (SELECT * FROM r WHERE before AND k_old = 1 AND NOT is_delete_marker),
+n AS (SELECT * FROM r WHERE k_now = 1 AND NOT is_delete_marker)
+SELECT coalesce(o.key, n.key) AS key, split_part(coalesce(o.key, n.key), '/', 1) AS tenant,
+       CASE WHEN o.key IS NULL THEN 'remove'
+            WHEN o.version_id = n.version_id OR o.etag = n.etag THEN 'keep'
+            ELSE 'restore' END AS action, o.version_id, o.size, o.etag
+FROM o FULL JOIN n ON o.key = n.key"""
