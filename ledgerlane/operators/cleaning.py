@@ -227,12 +227,10 @@ def duplicate_order_ids(kept: DataFrame) -> DataFrame:
 
 def header_rows(raw: DataFrame) -> DataFrame:
     """Lines whose order id reads ``IDCOMMESSA``: a header taken for data."""
-    per_line = (raw.groupBy("source_file", "line_no")
-                .agg(F.count(F.lit(1)).alias("copies"),
-                     F.max(F.upper(A.strip_space(ORDER_ID)) == ORDER_ID).alias("is_header")))
+    per_line = (raw.where(F.upper(A.strip_space(ORDER_ID)) == ORDER_ID)
+                .groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("copies")))
     firsts = raw.groupBy("source_file").agg(F.min("line_no").alias("_min_line"))
-    return (per_line.where(F.col("is_header"))
-            .join(firsts, "source_file")
+    return (per_line.join(firsts, "source_file")
             .select(K.first_segment("source_file").alias("tenant"), "source_file", "line_no",
                     (F.col("line_no") == F.col("_min_line")).alias("is_first_line"), "copies"))
 

@@ -77,18 +77,6 @@ def history_intervals(snapshots: DataFrame) -> DataFrame:
                       "tenant", *TRACKED)
 
 
-def merge_history(target: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Re-derive the history table from the stored intervals and new snapshots.
-
-    Stored intervals stand for their first snapshots, so re-merging a
-    snapshot that is already covered changes nothing.
-    """
-    stored = target.select("customer_id", F.col("valid_from").alias("extracted_at"), "tenant",
-                           *TRACKED)
-    cols = ["customer_id", "extracted_at", "tenant", *TRACKED]
-    return history_intervals(stored.unionByName(snapshots.select(*cols)))
-
-
 def dangling_refs(txns: DataFrame, customers: DataFrame) -> DataFrame:
     """Transactions whose customer is unknown (missing) or another tenant's (other_tenant).
 

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerlane.session import bounded_broadcast, checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def _checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -45,9 +43,7 @@ def resolve_chains(accounts: DataFrame) -> DataFrame:
         F.when(F.col("parent_code").isNull(), "ok").when(terminal, "dangling").alias("status"))
     state = _checkpointed(state)
     resolved = state.where("done").count()
-    for _ in range(MAX_ROUNDS):
-        if resolved == state.count():
-            break
+    while resolved < state.count():
         a = state.select(F.col("account_id").alias("anc"), F.col("anc").alias("a_anc"),
                          F.col("dist").alias("a_dist"), F.col("done").alias("a_done"),
                          F.col("root_code").alias("a_root"), F.col("status").alias("a_status"))

@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerlane.functions import keys as K
 from ledgerlane.functions.status import UPLOAD_OK
-from ledgerlane.operators.sequences import prefix_aggregate
+from ledgerlane.operators.sequences import prefix_aggregate, rank_within
 from ledgerlane.session import bounded_broadcast
 
-VALIDATED_COLUMNS = ("request_id", "tenant", "source", "file_name", "last_file", "status",
-                     "landing_key", "releases")
-
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id (copies of a request are identical rows)."""
@@ -130,9 +127,14 @@ def unreleased_uploads(requests: DataFrame) -> DataFrame:
 
 
 def late_requests(requests: DataFrame) -> DataFrame:
-    """Requests stamped earlier than some request that arrived before them."""
-    reqs = distinct_requests(requests).select("request_id", "ts")
-    out = prefix_aggregate(reqs, [], "request_id", F.col("ts"), "max", "_prev_max")
+    """Requests stamped earlier than some request that arrived before them.
+
+    Requests are numbered first, so the blocks of the running maximum hold equally
+    many rows however sparse the ids are.
+    """
+    reqs = rank_within(distinct_requests(requests).select("request_id", "ts"), [], ["request_id"],
+                       "arrival")
+    out = prefix_aggregate(reqs, [], "arrival", F.col("ts"), "max", "_prev_max")
     return (out.where(F.col("ts") < F.col("_prev_max"))
             .select("request_id", "ts",
                     F.timestamp_diff("SECOND", F.col("ts"), F.col("_prev_max"))

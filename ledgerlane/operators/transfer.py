@@ -45,11 +45,13 @@ def _copy_one(src_fs, src_path: str, dst_fs, dst_path: str) -> int:
 
 
 def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = None,
-                 action: str = "copy", on_error: str = "raise") -> DataFrame:
+                 action: str = "copy", on_error: str = "raise",
+                 record_missing: bool = False) -> DataFrame:
     """Copy every ``key`` under ``source_root`` to ``dest_key`` under ``dest_root``.
 
     The source stays in place.  Keys with a ``..`` segment or a leading
-    ``/`` are refused, so no copy leaves its root.  Returns the outcomes;
+    ``/`` are refused, so no copy leaves its root.  With ``record_missing`` a source
+    that no longer exists gives a failed outcome and never stops the job.  Returns the outcomes;
     write them once before reading them, since Spark may recompute a
     DataFrame.
     """
@@ -69,7 +71,8 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
                     n = _copy_one(sfs, f"{sbase}/{key}", dfs, f"{dbase}/{dest}")
                     rows.append((key, dest, action, True, None, n, None))
                 except Exception as e:
-                    if on_error == "raise":
+                    missing = record_missing and isinstance(e, FileNotFoundError)
+                    if on_error == "raise" and not missing:
                         raise RuntimeError(f"{action} of {key} to {dest} failed: {e}") from e
                     rows.append((key, dest, action, False, None, None, str(e)))
             yield pd.DataFrame(rows, columns=["key", "dest_key", "action", "ok", "status",
@@ -78,6 +81,24 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
     return spread(routes.select("key", "dest_key")).mapInPandas(run, OUTCOME_SCHEMA)
 
 
+def delete_files(keys: DataFrame, root: str) -> int:
+    """Delete the files ``key`` under ``root`` on executors; returns how many were named.
+
+    A file that is already gone counts as deleted, so a repeated task does no harm.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        f, base = filesystem(root)
+        for batch in batches:
+            for key in batch["key"]:
+                try:
+                    f.delete_file(f"{base}/{key}")
+                except FileNotFoundError:
+                    pass
+            yield pd.DataFrame({"n": [len(batch)]})
+
+    return spread(keys.select("key")).mapInPandas(run, "n long").agg({"n": "sum"}).first()[0] or 0
+
+
 Put = Callable[[object, str, object], int]
 
 

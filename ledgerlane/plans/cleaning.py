@@ -17,7 +17,7 @@ from ledgerlane.functions import amounts as A
 from ledgerlane.functions import keys as K
 from ledgerlane.operators import cleaning as C
 from ledgerlane.plans import DEFAULT_RUN_TS
-from ledgerlane.session import bounded_broadcast
+from ledgerlane.session import bounded_broadcast, checkpoint_root
 from ledgerlane.sources import catalog
 from ledgerlane.sources.tables import read_table
 
@@ -134,14 +134,26 @@ def order_date_profile(spark: SparkSession, root: str) -> DataFrame:
     return C.order_date_profile(read_table(spark, root, RAW_TABLE))
 
 
-def latest_snapshot_clean(spark: SparkSession, root: str,
-                          run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Clean rows of each tenant's most recently landed file only."""
+def latest_snapshot_clean(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS,
+                          output_root: str | None = None) -> DataFrame:
+    """Clean rows of each tenant's most recently landed file only.
+
+    With ``output_root`` they also replace every tenant's clean output there.
+    """
     raw = load_raw(spark, root)
     latest = bounded_broadcast(C.latest_files(raw))
     rows = raw.join(latest, "source_file", "left_semi")
     clean = C.clean_financials(rows, run_ts, first_row_scope="file", keep=("source_file",))
-    return clean.select("source_file", *C.CLEAN_COLUMNS)
+    clean = clean.select("source_file", *C.CLEAN_COLUMNS)
+    if output_root is not None:
+        checkpoint_root(spark)
+        clean = clean.checkpoint()
+        for row in raw.select("tenant").distinct().collect():
+            rows = clean.where(F.col("client_id_fk") == row.tenant).select(*C.CLEAN_COLUMNS)
+            path = write_clean(rows, output_root, row.tenant)
+            if rows.isEmpty():
+                empty_clean(rows, path, row.tenant)
+    return clean
 
 
 # ---------------------------------------------------------------------------
@@ -168,15 +180,30 @@ def write_clean(clean: DataFrame, output_root: str, tenant: str,
     return path
 
 
+def empty_clean(clean: DataFrame, path: str, tenant: str) -> None:
+    """Empty ``tenant``'s output: a write without rows replaces no partition by itself."""
+    spark = clean.sparkSession
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    (spark.createDataFrame([], clean.schema).write.mode("overwrite")
+     .parquet(f"{path}/tenant={escape.escapePathName(tenant)}"))
+
+
 def read_clean_folder(spark: SparkSession, path: str, schema: str = C.CLEAN_SCHEMA) -> DataFrame:
     """Read every clean Parquet file under ``path`` with the clean schema."""
     return (spark.read.schema(schema).option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet").parquet(path))
 
 
-def read_clean(spark: SparkSession, output_root: str, tenant: str) -> DataFrame:
-    """Read one tenant's clean rows back (its case twins' rows are skipped)."""
-    return (read_clean_folder(spark, clean_output_path(output_root, tenant))
+def read_clean(spark: SparkSession, output_root: str, tenant: str,
+               amount_mode: str = "float") -> DataFrame:
+    """Read one tenant's clean rows back (its case twins' rows are skipped).
+
+    ``amount_mode`` is the one that the rows were written with.
+    """
+    schema = C.CLEAN_SCHEMA
+    if amount_mode == "decimal":
+        schema = schema.replace(" float", " decimal(18,2)")
+    return (read_clean_folder(spark, clean_output_path(output_root, tenant), schema)
             .where(F.col("client_id_fk") == tenant).select(*C.CLEAN_COLUMNS))
 
 
@@ -217,10 +244,7 @@ def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root
     path = write_clean(clean, output_root, tenant)
     m = obs.get
     if not m["kept"]:
-        # A write without rows replaces no partition, so the old one is emptied here.
-        escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        (spark.createDataFrame([], clean.schema).write.mode("overwrite")
-         .parquet(f"{path}/tenant={escape.escapePathName(tenant)}"))
+        empty_clean(clean, path, tenant)
     report = {"tenant": tenant, "path": path, **m,
               "dropped": m["missing"] + m["unparseable"] + m["non_positive"]}
     if report["dropped"] > 0:

@@ -47,11 +47,15 @@ def upsert_customer_snapshots(spark: SparkSession, target_root: str,
 def merge_customer_history(spark: SparkSession, target_root: str, snapshots: DataFrame) -> int:
     """Merge snapshots into the validity-interval history table at ``target_root``.
 
-    Re-merging a snapshot changes nothing.  The table keeps one row per run
-    of unchanged attributes, so snapshots should arrive in time order: a late
-    snapshot falling inside a stored run can split it only at its own time.
+    The snapshots are kept beside the versions, under ``snapshots``, and the intervals
+    are derived from all of them.  So snapshots may arrive late, in any order and
+    repeatedly.
     """
-    return versioned.merge(spark, target_root, HISTORY_SCHEMA, snapshots, CU.merge_history)
+    kept = f"{target_root.rstrip('/')}/snapshots"
+    snapshots.select("customer_id", "extracted_at", "tenant", *CU.TRACKED) \
+        .write.mode("append").parquet(kept)
+    return versioned.merge(spark, target_root, HISTORY_SCHEMA,
+                           CU.history_intervals(spark.read.parquet(kept)), lambda old, new: new)
 
 
 def customer_change_log(spark: SparkSession, root: str) -> DataFrame:

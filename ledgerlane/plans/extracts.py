@@ -12,6 +12,7 @@ are observed during the write, so counting costs no extra pass.
 from __future__ import annotations
 
 import logging
+import uuid
 from typing import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +25,7 @@ from ledgerlane.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-OUTCOME_SCHEMA = "table_name string, rows bigint, ok boolean, error string"
+OUTCOME_SCHEMA = "table_name string, rows bigint, ok boolean, error string, path string"
 
 # The four named extracts of the client and the relations they read.
 ERP_EXTRACTS = {
@@ -37,7 +38,10 @@ JOIN_EXTRACT = "complex_join_demo"
 
 def extract_tables(spark: SparkSession, extracts: Mapping[str, Callable[[], DataFrame]],
                    out_dir: str, check_connection: Callable[[], None] | None = None) -> DataFrame:
-    """Write each extract to ``{out_dir}/{name}`` and return the outcomes.
+    """Write each extract to ``{out_dir}/run-<id>/{name}`` and return the outcomes.
+
+    ``path`` names the folder of a completed extract and is null for a failed one, so
+    files of an earlier run are never taken for those of this run.
 
     ``extracts`` maps an extract name to a callable building its DataFrame
     (a JDBC scan, a query, a table read).  The loop runs on the driver over
@@ -45,17 +49,18 @@ def extract_tables(spark: SparkSession, extracts: Mapping[str, Callable[[], Data
     """
     if check_connection is not None:
         check_connection()
+    run = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     rows = []
     for name, build in extracts.items():
         try:
             obs = Observation(f"extract_{name}")
             df = build().observe(obs, F.count(F.lit(1)).alias("rows"))
-            write_extract(df, f"{out_dir.rstrip('/')}/{name}")
-            rows.append((name, int(obs.get["rows"]), True, None))
+            write_extract(df, f"{run}/{name}")
+            rows.append((name, int(obs.get["rows"]), True, None, f"{run}/{name}"))
         except Exception as e:
             msg = f"{type(e).__name__}: {str(e).splitlines()[0] if str(e) else ''}"
             log.error("extract %s failed: %s", name, msg)
-            rows.append((name, None, False, msg))
+            rows.append((name, None, False, msg, None))
     return spark.createDataFrame(rows, OUTCOME_SCHEMA)
 
 
@@ -70,7 +75,7 @@ def erp_extracts(spark: SparkSession, root: str) -> dict[str, Callable[[], DataF
 def extract_erp_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Extract the four named source relations to CSV folders; one outcome per extract."""
     out_dir = out_dir or scratch_path(spark, "erp-extracts")
-    return extract_tables(spark, erp_extracts(spark, root), out_dir)
+    return extract_tables(spark, erp_extracts(spark, root), out_dir).drop("path")
 
 
 def csv_extract_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

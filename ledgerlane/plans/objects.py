@@ -118,8 +118,8 @@ def raw_landing_management(spark: SparkSession, root: str,
     return a.unionByName(s)
 
 
-def register_staged_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The catalog tables to register: one per tenant and staged table folder.
+def staged_table_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes behind each catalog table, one per staged table folder.
 
     ``location`` is the folder relative to the store root; tenants sharing a
     catalog database (case twins) get one table over all their folders.
@@ -248,7 +248,7 @@ UNION ALL
 SELECT 'stage', max(key), dest_key, arg_max(size, key), arg_max(etag, key)
 FROM s2 GROUP BY dest_key"""
 
-REGISTER_STAGED_TABLES_SQL = "WITH " + CURRENT_CTE + """,
+STAGED_TABLE_INVENTORY_SQL = "WITH " + CURRENT_CTE + """,
 s AS (SELECT split_part(key, '/', 1) AS tenant, split_part(key, '/', 3) AS table_name, size
       FROM cur WHERE NOT ends_with(key, '/') AND split_part(key, '/', 2) = 'data_catalog'
         AND len(string_split(key, '/')) >= 4),

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.functions import keys as K
+from ledgerlane.operators.objects import current_objects
 from ledgerlane.operators.transfer import copy_objects
+from ledgerlane.sources.tables import read_table
 from ledgerlane.streaming.runner import new_run_folders, read_sink, read_stream, sink_batches
 
 ARCHIVE_SCHEMA = "version_id string, key string, dest_key string, etag string"
@@ -33,9 +35,10 @@ def archive_new_versions_stream(spark: SparkSession, root: str, store_root: str
                                 folders: tuple[str, str] | None = None) -> DataFrame:
     """Archive each new landing-file version once; returns every archived version.
 
-    With ``store_root`` the bytes are copied (a failed copy fails the batch,
-    which is then retried from the checkpoint); the routes are recorded
-    per micro-batch either way.
+    With ``store_root`` the bytes are copied; the routes are recorded per micro-batch
+    either way.  The store hands out the current bytes of a key only, so a version that
+    was replaced or deleted before its turn gets a failed outcome, and the stream goes
+    on.  Any other failed copy fails the batch, which is retried from the checkpoint.
     """
     sink, ckpt = folders or new_run_folders(spark, "archive-versions")
     src = read_stream(spark, root, "object_inventory",
@@ -44,9 +47,14 @@ def archive_new_versions_stream(spark: SparkSession, root: str, store_root: str
     def each(batch: DataFrame, batch_id: int) -> DataFrame:
         routes = version_routes(batch)
         if store_root is not None:
-            routes = routes.persist()
-            copy_objects(routes, store_root, action="archive", on_error="raise") \
-                .write.mode("overwrite").parquet(f"{sink}-outcomes/batch_id={batch_id}")
+            live = current_objects(read_table(spark, root, "object_inventory"))
+            copied = copy_objects(routes.join(live, "version_id", "left_semi"), store_root,
+                                  action="archive", on_error="raise", record_missing=True)
+            replaced = routes.join(live, "version_id", "left_anti").selectExpr(
+                "key", "dest_key", "'archive' AS action", "false AS ok", "int(null) AS status",
+                "bigint(null) AS bytes", "'replaced or deleted before it was archived' AS error")
+            copied.unionByName(replaced).write.mode("overwrite").parquet(
+                f"{sink}-outcomes/batch_id={batch_id}")
         return routes
 
     sink_batches(src, sink, ckpt, process=each)

@@ -41,3 +41,15 @@ def test_history_merge_is_idempotent(spark, root, workdir):
     for part in halves + halves[:1]:
         J.merge_customer_history(spark, target, cm.where(F.col("extracted_at").isin(part)))
     assert _rows(versioned.read_current(spark, target, J.HISTORY_SCHEMA)) == want
+
+
+def test_late_snapshot_splits_a_run_in_the_history(spark, root, workdir):
+    cm, _ = _snapshots(spark, root)
+    one = cm.limit(1).drop("extracted_at", "city")
+    at = lambda day, city: one.selectExpr("*", f"timestamp_ntz '2024-01-0{day}' AS extracted_at",
+                                          f"'{city}' AS city")
+    for part in (at(1, "Rome").unionByName(at(3, "Rome")), at(2, "Turin")):
+        J.merge_customer_history(spark, workdir, part)
+    rows = versioned.read_current(spark, workdir, J.HISTORY_SCHEMA).orderBy("valid_from").collect()
+    assert [(r.valid_from.day, r.city, r.is_current) for r in rows] == [
+        (1, "Rome", False), (2, "Turin", False), (3, "Rome", True)]

@@ -17,7 +17,7 @@ CASES = [
     ("stage_by_table", J.stage_by_table, J.STAGE_BY_TABLE_SQL),
     ("dest_key_collisions", J.dest_key_collisions, J.DEST_KEY_COLLISIONS_SQL),
     ("raw_landing_management", J.raw_landing_management, J.RAW_LANDING_MANAGEMENT_SQL),
-    ("register_staged_tables", J.register_staged_tables, J.REGISTER_STAGED_TABLES_SQL),
+    ("staged_table_inventory", J.staged_table_inventory, J.STAGED_TABLE_INVENTORY_SQL),
 ]
 
 

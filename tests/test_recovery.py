@@ -76,3 +76,32 @@ def test_a_rerun_that_keeps_nothing_leaves_nothing(spark, workdir):
         run_clean_job(spark, "A b", "db_rerun", workdir, datetime(2024, 1, 1), table="orders")
         assert read_clean(spark, workdir, "A b").count() == kept
         spark.sql("DROP TABLE db_rerun.orders")
+
+
+def test_archive_stream_goes_on_past_replaced_and_vanished_versions(spark, workdir):
+    from ledgerlane.streaming.objects import archive_new_versions_stream
+    day = lambda d: datetime(2024, 1, d)
+    versions = [("T/raw_data/e/a.csv", "v1", 3, day(1), "x", False),
+                ("T/raw_data/e/a.csv", "v2", 3, day(2), "y", False),
+                ("T/raw_data/e/gone.csv", "v3", 3, day(2), "z", False)]
+    spark.createDataFrame(versions, "key string, version_id string, size long, modified "
+                          "timestamp_ntz, etag string, is_delete_marker boolean") \
+        .write.parquet(f"{workdir}/object_inventory.parquet")
+    os.makedirs(f"{workdir}/store/T/raw_data/e")
+    with open(f"{workdir}/store/T/raw_data/e/a.csv", "w") as f:
+        f.write("new")
+    out = archive_new_versions_stream(spark, workdir, store_root=f"{workdir}/store",
+                                      folders=(f"{workdir}/sink", f"{workdir}/ckpt"))
+    assert out.count() == 3
+    done = spark.read.parquet(f"{workdir}/sink-outcomes").collect()
+    assert sorted((r.dest_key.split("/", 2)[2], r.ok) for r in done) == [
+        ("2024_01_01_00/a.csv", False), ("2024_01_02_00/a.csv", True),
+        ("2024_01_02_00/gone.csv", False)]
+
+
+def test_latest_snapshot_replaces_the_clean_output(spark, root, workdir):
+    from ledgerlane.plans.cleaning import latest_snapshot_clean, read_clean
+    for _ in range(2):
+        clean = latest_snapshot_clean(spark, root, output_root=workdir)
+    tenants = [r[0] for r in clean.select("client_id_fk").distinct().collect()]
+    assert sum(read_clean(spark, workdir, t).count() for t in tenants) == clean.count() > 0
