@@ -5,7 +5,8 @@ outcome row per route.  Copies stream in chunks through ``pyarrow.fs`` to a
 temporary name next to the destination and are then renamed, so a retried
 task never leaves a half-written object under the final name.  The failure
 policy is explicit: ``raise`` stops the job at the first failed copy (earlier
-copies remain), ``continue`` records the error and goes on.
+copies remain), ``stop`` records it and leaves out the rest of its task, and
+``continue`` records the error and goes on.
 """
 
 from __future__ import annotations
@@ -55,13 +56,14 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
     write them once before reading them, since Spark may recompute a
     DataFrame.
     """
-    if on_error not in ("raise", "continue"):
+    if on_error not in ("raise", "stop", "continue"):
         raise ValueError(on_error)
     dest_root = dest_root or source_root
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sfs, sbase = filesystem(source_root)
         dfs, dbase = filesystem(dest_root)
+        stopped = False
         for batch in batches:
             rows = []
             for key, dest in zip(batch["key"], batch["dest_key"]):
@@ -75,8 +77,13 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
                     if on_error == "raise" and not missing:
                         raise RuntimeError(f"{action} of {key} to {dest} failed: {e}") from e
                     rows.append((key, dest, action, False, None, None, str(e)))
+                    stopped = on_error == "stop" and not missing
+                    if stopped:
+                        break
             yield pd.DataFrame(rows, columns=["key", "dest_key", "action", "ok", "status",
                                               "bytes", "error"])
+            if stopped:
+                return
 
     return spread(routes.select("key", "dest_key")).mapInPandas(run, OUTCOME_SCHEMA)
 

@@ -107,3 +107,17 @@ def test_clean_job_with_accented_tenant(spark, workdir):
     rep = J.run_clean_job(spark, tenant, "db_pasta", out, RUN_TS)
     assert (rep["input_rows"], rep["kept"]) == (1, 1)
     assert [r.IDCOMMESSA for r in J.read_clean(spark, out, tenant).collect()] == ["2"]
+
+
+def test_failed_landing_run_keeps_the_outcomes_of_earlier_copies(spark, workdir):
+    for i in range(40):
+        _write(workdir, f"A/raw_data/erp/{i}.csv", "x")
+    _write(workdir, "B/raw_data/erp/b.csv", "x")
+    # A file where a folder is needed makes the copy fail.
+    _write(workdir, "B/historical_raw_data", "x")
+    with pytest.raises(RuntimeError, match="archive of B/raw_data/erp/b.csv"):
+        R.raw_landing_run(spark, workdir, ["A", "B"], RUN_TS, os.path.join(workdir, "_run"))
+    rows = spark.read.parquet(os.path.join(workdir, "_run/outcomes/archive")).collect()
+    assert [r.key for r in rows if not r.ok] == ["B/raw_data/erp/b.csv"]
+    assert sum(r.ok for r in rows) >= 20
+    assert not os.path.exists(os.path.join(workdir, "A/data_catalog"))
