@@ -76,41 +76,30 @@ def account_rollup(accounts: DataFrame) -> DataFrame:
 def balance_rollup(accounts: DataFrame, txns: DataFrame) -> DataFrame:
     """Own and subtree amounts per account; subtree is NULL for cycle accounts.
 
-    Subtrees are summed level by level from the deepest accounts up: each
-    level adds its children's subtree sums, one aggregate and join per level.
+    Subtrees are summed by pointer jumping: before a round every account holds the sum
+    of its subtree's nearest levels and points to the ancestor just above those.  Each
+    round adds the sums held by the accounts that point here, which doubles the levels.
     """
     chains = resolve_chains(accounts)
     own = (txns.where(F.col("account_id").isNotNull())
            .groupBy("account_id").agg(F.sum("amount").alias("own")))
-    nodes = (chains.join(own, "account_id", "left")
-             .withColumn("own_amount", F.coalesce("own", F.lit(0.0))).drop("own"))
-    nodes = _checkpointed(nodes)
-    acyclic = nodes.where(F.col("status") != "cycle")
-    max_depth = acyclic.agg(F.max("depth")).first()[0]
-    levels = []
-    below = None
-    if max_depth is not None:
-        for d in range(max_depth, -1, -1):
-            level = acyclic.where(F.col("depth") == d).select("account_id", "parent_id",
-                                                              "own_amount")
-            if below is not None:
-                sums = (below.groupBy("parent_id").agg(F.sum("subtree_amount").alias("_kids"))
-                        .withColumnRenamed("parent_id", "account_id"))
-                level = level.join(sums, "account_id", "left")
-            else:
-                level = level.withColumn("_kids", F.lit(None).cast("double"))
-            level = _checkpointed(level.select(
-                "account_id", "parent_id",
-                (F.col("own_amount") + F.coalesce("_kids", F.lit(0.0))).alias("subtree_amount")))
-            levels.append(level.select("account_id", "subtree_amount"))
-            below = level
-    subtree = None
-    for lv in levels:
-        subtree = lv if subtree is None else subtree.unionByName(lv)
-    out = nodes.select("account_id", "tenant", "own_amount")
-    if subtree is None:
-        return out.withColumn("subtree_amount", F.lit(None).cast("double"))
-    return out.join(subtree, "account_id", "left")
+    nodes = _checkpointed(
+        chains.join(own, "account_id", "left")
+        .withColumn("own_amount", F.coalesce("own", F.lit(0.0))).drop("own"))
+    sums = nodes.where(F.col("status") != "cycle").select(
+        "account_id", F.col("parent_id").alias("above"), F.col("own_amount").alias("subtree_amount"))
+    deepest = nodes.agg(F.max("depth")).first()[0] or 0
+    for _ in range(deepest.bit_length()):
+        below = (sums.where(F.col("above").isNotNull()).groupBy("above")
+                 .agg(F.sum("subtree_amount").alias("more"))
+                 .withColumnRenamed("above", "account_id"))
+        higher = sums.select(F.col("account_id").alias("above"), F.col("above").alias("next"))
+        sums = _checkpointed(
+            sums.join(below, "account_id", "left").join(higher, "above", "left").select(
+                "account_id", F.col("next").alias("above"),
+                (F.col("subtree_amount") + F.coalesce("more", F.lit(0.0))).alias("subtree_amount")))
+    return (nodes.select("account_id", "tenant", "own_amount")
+            .join(sums.drop("above"), "account_id", "left"))
 
 
 def totals_by_account_type(txns: DataFrame, accounts: DataFrame) -> DataFrame:

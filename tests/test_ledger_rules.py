@@ -34,6 +34,17 @@ def test_chain_statuses(spark):
     assert bal[4] == (0.0, 1.0) and bal[8] == (4.0, None) and bal[10] == (0.0, 0.0)
 
 
+def test_subtree_sums_of_a_long_chain(spark):
+    rows = [(i, "T", str(i), str(i - 1) if i else None, "d", "ASSET", True) for i in range(37)]
+    rows += [(100 + i, "T", f"leaf{i}", "20", "d", "ASSET", True) for i in range(5)]
+    txns = spark.createDataFrame([(r[0], 1.0) for r in rows], "account_id long, amount double")
+    got = {r.account_id: r.subtree_amount
+           for r in LG.balance_rollup(spark.createDataFrame(rows, ACCOUNTS), txns).collect()}
+    assert got == {r[0]: 1.0 if r[0] >= 100 else 37.0 - r[0] + 5 * (r[0] <= 20) for r in rows}
+    none = spark.createDataFrame([], ACCOUNTS)
+    assert LG.balance_rollup(none, txns).collect() == []
+
+
 def test_lateness_rounds_down(spark):
     schema = ("request_id long, ts timestamp_ntz, s3 string, file_name string, "
               "gestionale string, last_file string, upload_status int")
