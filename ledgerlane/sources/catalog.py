@@ -10,6 +10,7 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlane.sources.csv_dialect import DIALECT
 
@@ -18,18 +19,34 @@ def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spans_lines(spark: SparkSession, location: str) -> bool:
+    """Whether any value in the files holds a line break.
+
+    Quotes come in pairs, so the line on which such a value starts has an odd number.
+    """
+    lines = spark.read.option("lineSep", DIALECT["lineSep"]).text(location)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit(DIALECT["quote"]), F.lit("")))
+    return bool(lines.agg(F.max(quotes % 2 == 1)).first()[0])
+
+
 def register_table(spark: SparkSession, database: str, table: str, location: str,
                    columns: Sequence[str] | None = None, infer: bool = True,
-                   multiline: bool = True) -> str:
+                   multiline: bool | None = None) -> str:
     """Create or replace the CSV table ``database.table`` over ``location``.
 
     With ``columns`` every column is declared as text (ids keep their
     leading zeros); otherwise the schema is inferred from the files.
+
+    With ``multiline`` values may hold line breaks, and every file is read by one
+    task; without, large files are split.  By default the files decide, so register
+    the table again when new ones were staged.
     """
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
     name = f"{quote_ident(database)}.{quote_ident(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if multiline is None:
+        multiline = spans_lines(spark, location)
     opts = dict(DIALECT)
     opts.update({"header": "true", "multiLine": str(multiline).lower(), "path": location})
     if columns is None:
