@@ -10,14 +10,14 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.functions import amounts as A
 from ledgerlane.functions import keys as K
 from ledgerlane.operators import cleaning as C
 from ledgerlane.plans import DEFAULT_RUN_TS
-from ledgerlane.session import bounded_broadcast, checkpoint_root
+from ledgerlane.session import bounded_broadcast, checkpoint_root, side_by_side
 from ledgerlane.sources import catalog
 from ledgerlane.sources.tables import read_table
 
@@ -148,11 +148,14 @@ def latest_snapshot_clean(spark: SparkSession, root: str, run_ts: datetime = DEF
     if output_root is not None:
         checkpoint_root(spark)
         clean = clean.checkpoint()
-        for row in raw.select("tenant").distinct().collect():
+
+        def replace(row: Row) -> None:
             rows = clean.where(F.col("client_id_fk") == row.tenant).select(*C.CLEAN_COLUMNS)
             path = write_clean(rows, output_root, row.tenant)
             if rows.isEmpty():
                 empty_clean(rows, path, row.tenant)
+
+        side_by_side(replace, raw.select("tenant").distinct().collect())
     return clean
 
 

@@ -37,11 +37,13 @@ JOIN_EXTRACT = "complex_join_demo"
 
 
 def extract_tables(spark: SparkSession, extracts: Mapping[str, Callable[[], DataFrame]],
-                   out_dir: str, check_connection: Callable[[], None] | None = None) -> DataFrame:
+                   out_dir: str, check_connection: Callable[[], None] | None = None,
+                   owner_col: str | None = None) -> DataFrame:
     """Write each extract to ``{out_dir}/run-<id>/{name}`` and return the outcomes.
 
     ``path`` names the folder of a completed extract and is null for a failed one, so
-    files of an earlier run are never taken for those of this run.
+    files of an earlier run are never taken for those of this run.  With ``owner_col``
+    every extract is written apart by that column.
 
     ``extracts`` maps an extract name to a callable building its DataFrame
     (a JDBC scan, a query, a table read).  The loop runs on the driver over
@@ -55,7 +57,7 @@ def extract_tables(spark: SparkSession, extracts: Mapping[str, Callable[[], Data
         try:
             obs = Observation(f"extract_{name}")
             df = build().observe(obs, F.count(F.lit(1)).alias("rows"))
-            write_extract(df, f"{run}/{name}")
+            write_extract(df, f"{run}/{name}", owner_col=owner_col)
             rows.append((name, int(obs.get["rows"]), True, None, f"{run}/{name}"))
         except Exception as e:
             msg = f"{type(e).__name__}: {str(e).splitlines()[0] if str(e) else ''}"

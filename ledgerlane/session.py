@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,14 @@ from pyspark.sql import types as T
 
 # Broadcast a computed side only when its values take at most this many bytes.
 BROADCAST_BYTES = 64 << 20
+# Independent jobs submitted at the same time.
+CONCURRENT_JOBS = 8
+
+
+def side_by_side(job: Callable, items: Iterable) -> list:
+    """Run one Spark job per item, a few at a time, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_JOBS) as pool:
+        return list(pool.map(job, items))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

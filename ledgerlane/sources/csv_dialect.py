@@ -35,19 +35,31 @@ DIALECT = {
 }
 
 
-def write_extract(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
+# Names the sub-folders of an extract that is written apart by owner.
+OWNER = "extract_owner"
+
+
+def write_extract(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
+                  owner_col: str | None = None) -> None:
     """Write ``df`` as one extract folder in the dialect, replacing what was there.
 
+    With ``owner_col`` the rows of each of its values go to files of their own, in the
+    sub-folder ``extract_owner=<value>``; the files keep the column.
+
     The byte-order mark is written as the first character of the header
     line; readers of the dialect strip it again.
     """
     out = df
+    if owner_col:
+        # Small owners share a task and a large one is split over several.
+        out = out.withColumn(OWNER, F.col(owner_col)).hint("rebalance", OWNER)
     if header and df.columns:
         first = df.columns[0]
-        out = df.withColumnRenamed(first, BOM + first)
-    (out.write.mode(mode).options(**DIALECT)
-     .option("header", str(header).lower())
-     .csv(path))
+        out = out.withColumnRenamed(first, BOM + first)
+    writer = out.write.mode(mode).options(**DIALECT).option("header", str(header).lower())
+    if owner_col:
+        writer = writer.partitionBy(OWNER)
+    writer.csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType | str | None = None,

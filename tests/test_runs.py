@@ -70,6 +70,16 @@ def test_clean_job_writes_replaces_and_keeps_twins_apart(spark, staged, workdir)
     assert again() == [repr(r) for r in first]
 
 
+def test_tables_are_split_unless_a_value_spans_lines(spark, workdir):
+    _write(workdir, "plain/a.csv", 'id;note\n1;"says ""hi"""\n2;b\n')
+    _write(workdir, "broken/a.csv", 'id;note\n1;"two\nlines"\n2;b\n')
+    for name, note in (("plain", 'says "hi"'), ("broken", "two\nlines")):
+        assert catalog.spans_lines(spark, f"{workdir}/{name}") == (name == "broken")
+        catalog.register_table(spark, "db_lines", name, f"{workdir}/{name}")
+        got = catalog.read_table(spark, "db_lines", name).orderBy("id").collect()
+        assert [tuple(r) for r in got] == [(1, note), (2, "b")]
+
+
 def test_raw_landing_run_archives_then_stages(spark, workdir):
     files = {"Acme/raw_data/erp/sales.csv": "x", "Acme/raw_data/erp2/sales.csv": "y",
              "Acme/raw_data/erp/a.tar.gz": "z", "Acme/raw_data_old/erp/old.csv": "o",
