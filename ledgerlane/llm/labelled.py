@@ -25,5 +25,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, allowed:
     share = min(1.0, max_rows / max(1, rows.count()))
     rows = rows.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     # At most max_rows pairs of two numbers, so every task can hold them.
-    return docs.join(F.broadcast(rows), docs[id_col] == rows["_id"]).select(
-        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), "label")
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(
+        F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    return texts.join(F.broadcast(rows), "_id").select("text", "label")
