@@ -9,8 +9,9 @@ the entity, as a share of the entity's own information:
 
 A word that tells nothing new scores 0 or less, one that occurs only near the entity 1.
 From ``GENERALISE`` on a word near the entity is replaced by its kind, from ``REMOVE``
-on it is deleted.  The counts cover the whole corpus; copies of a passage count as one
-neighbourhood, since they are no new evidence.
+on it is deleted.  The counts cover the whole corpus.  Most entities occur once or twice,
+so every pair is scored, and P(entity near | word) starts from P(entity) as if that had
+been seen ``PRIOR`` times: little evidence lowers the score but never rules a word out.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ from ledgerlane.sources.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 GENERALISE, REMOVE = 0.8, 0.95
-# Words on each side of an entity that count as near, and neighbourhoods needed.
+PRIOR = 1.0
+# Words and characters on each side of an entity that count as near.
 REACH_WORDS = 8
-LEAST_NEIGHBOURHOODS = 3
 REACH_CHARS = 400
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -94,13 +95,11 @@ def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     text[left:start])][-REACH_WORDS:]
                 near += [(end + m.start(), end + m.end()) for m in term.finditer(
                     text[end:end + REACH_CHARS])][:REACH_WORDS]
-                around = " ".join(text[a:b].lower() for a, b in near)
-                rows += [(key, f"{kind}:{value}", around, text[a:b].lower(), a, b)
-                         for a, b in near]
-        columns = list(zip(*rows)) or [()] * 6
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+                rows += [(key, f"{kind}:{value}", text[a:b].lower(), a, b) for a, b in near]
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         names=["key", "entity", "around", "term", "start", "end"])
+                                         names=["key", "entity", "term", "start", "end"])
 
 
 def disclosing_words(texts: DataFrame, generalise: float = GENERALISE,
@@ -111,22 +110,18 @@ def disclosing_words(texts: DataFrame, generalise: float = GENERALISE,
     (to be generalised) or ``removed``.
     """
     near = store(texts.mapInArrow(
-        _neighbourhoods, "key long, entity string, around string, term string, start long, end long")
-        .withColumn("around", F.xxhash64("around")), "neighbourhoods")
-    together = (near.select("entity", "term", "around").distinct().groupBy("entity", "term")
-                .agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_NEIGHBOURHOODS))
-    pairs = bounded_broadcast(together)
-    # What follows needs a pass over all words, but only for words that may disclose.
+        _neighbourhoods, "key long, entity string, term string, start long, end long"),
+        "neighbourhoods")
     words = texts.select(F.explode(F.regexp_extract_all(
         F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0))).alias("term"))
-    totals = (words.join(bounded_broadcast(pairs.select("term").distinct()), "term")
+    totals = (words.join(bounded_broadcast(near.select("term").distinct()), "term")
               .groupBy("term").agg(F.count("*").alias("uses")))
-    beside = near.join(pairs, ["entity", "term"]).groupBy("entity", "term").agg(
-        F.countDistinct("key", "start").alias("beside"), F.countDistinct("key").alias("texts"))
-    rows = texts.count()
-    own = -F.log2(F.least(F.col("texts") / F.lit(float(max(rows, 1))), F.lit(0.5)))
-    share = F.least(F.col("beside") / F.greatest("uses", "beside"), F.lit(1.0))
-    told = (beside.join(totals, "term").select("entity", "term", (1 + F.log2(share) / own)
+    beside = near.groupBy("entity", "term").agg(F.countDistinct("key", "start").alias("beside"))
+    holders = near.groupBy("entity").agg(F.countDistinct("key").alias("texts"))
+    chance = F.least(F.col("texts") / F.lit(float(max(texts.count(), 1))), F.lit(0.5))
+    own = -F.log2(chance)
+    share = (F.col("beside") + PRIOR * chance) / (F.greatest("uses", "beside") + PRIOR)
+    told = (beside.join(totals, "term", "left").join(holders, "entity").select("entity", "term", (1 + F.log2(share) / own)
                                                .alias("disclosed"))
             .where(F.col("disclosed") >= generalise))
     kind = F.when(F.col("disclosed") >= remove, "removed").otherwise("term")

@@ -94,6 +94,16 @@ def test_words_that_disclose_an_entity_are_taken_out(spark):
     assert personal_data.sanitise(rows.limit(0)).collect() == []
 
 
+def test_words_beside_entities_seen_once_or_twice_are_taken_out(spark):
+    texts = ["write to Quillon at quill@mail.example.com today", "call Ostrava at +44 20 7946 0000 today",
+             "again Ostrava has +44 20 7946 0000 as number"]
+    texts += [f"write to or call again today at number {i} as he has" for i in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.clean_text for r in personal_data.sanitise(rows).collect()}
+    assert got[0] == "write to [term] at [email] today" and got[1] == "call [term] at [phone] today"
+    assert "Ostrava" not in got[2] and "number" in got[2] and got[9] == texts[9]
+
+
 @pytest.mark.parametrize("reach, least", [(1.0, 1.0), (vector_search.REACH, 0.9)])
 def test_nearest_neighbours_match_brute_force(spark, monkeypatch, reach, least):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 400)
