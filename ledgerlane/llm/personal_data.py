@@ -8,8 +8,8 @@ the entity, as a share of the entity's own information:
     1 + log2 P(entity near | word) / -log2 P(entity)
 
 A word that tells nothing new scores 0 or less, one that occurs only near the entity 1.
-From ``GENERALISE`` on a word near the entity is replaced by its kind, from ``REMOVE``
-on it is deleted.  The counts cover the whole corpus.  Most entities occur once or twice,
+From ``GENERALISE`` on the word is replaced by its kind, from ``REMOVE`` on it is deleted,
+wherever it stands in a text that holds the entity.  Counts are of texts.  Most entities occur once or twice,
 so every pair is scored, and P(entity near | word) starts from P(entity) as if that had
 been seen ``PRIOR`` times: little evidence lowers the score but never rules a word out.
 """
@@ -17,6 +17,7 @@ been seen ``PRIOR`` times: little evidence lowers the score but never rules a wo
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,6 +35,8 @@ PRIOR = 1.0
 # Words and characters on each side of an entity that count as near.
 REACH_WORDS = 8
 REACH_CHARS = 400
+# Distinct words that a task counts before it passes them on.
+COUNTED_WORDS = 1 << 18
 
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -82,53 +85,81 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per word near an entity: the entity, the word and its place."""
+def _words_of_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the texts with entities hold, in rows of (``key``, ``entity``, ``term``).
+
+    A row without a term says that the text holds the entity, one with both that the
+    word stands near it, and one without an entity that the text uses the word.
+    """
     term = re.compile(TERM)
     for part in chunks(batches, "text"):
         rows = []
         for key, text in zip(part.column("key").to_pylist(), part.column("text").to_pylist()):
-            for kind, start, end in entities(text) if text else ():
-                value = text[start:end]
-                left = max(0, start - REACH_CHARS)
-                near = [(left + m.start(), left + m.end()) for m in term.finditer(
-                    text[left:start])][-REACH_WORDS:]
-                near += [(end + m.start(), end + m.end()) for m in term.finditer(
-                    text[end:end + REACH_CHARS])][:REACH_WORDS]
-                rows += [(key, f"{kind}:{value}", text[a:b].lower(), a, b) for a, b in near]
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         names=["key", "entity", "term", "start", "end"])
+            found = entities(text) if text else []
+            if not found:
+                continue
+            words = {w.lower() for w in set(term.findall(text))}
+            held = {(key, None, w) for w in words}
+            for kind, start, end in found:
+                entity = f"{kind}:{text[start:end]}"
+                near = term.findall(text[max(0, start - REACH_CHARS):start])[-REACH_WORDS:]
+                near += term.findall(text[end:end + REACH_CHARS])[:REACH_WORDS]
+                held.add((key, entity, None))
+                # A word cut off at the end of the reach is none of the text's words.
+                held.update((key, entity, w) for w in map(str.lower, near) if w in words)
+            rows += held
+        columns = list(zip(*rows)) or [()] * 3
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string()))],
+            names=["key", "entity", "term"])
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word occurs, as partial counts (``term``, ``uses``)."""
+    term, uses = re.compile(TERM), Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.string()),
+                                           pa.array(uses.values(), pa.int64())],
+                                          names=["term", "uses"])
+
+    for part in chunks(batches, "text"):
+        for text in part.column("text").to_pylist():
+            uses.update({w.lower() for w in set(term.findall(text or ""))})
+        if len(uses) > COUNTED_WORDS:
+            yield counted()
+            uses.clear()
+    yield counted()
 
 
 def disclosing_words(texts: DataFrame, generalise: float = GENERALISE,
                      remove: float = REMOVE) -> DataFrame:
-    """Find the words near an entity that disclose it, in rows of (``key``, ``text``).
+    """Find the words that disclose an entity of their text, in rows of (``key``, ``text``).
 
-    Returns one row per key that has any, with ``terms``: spans of kind ``term``
-    (to be generalised) or ``removed``.
+    Returns one row per key that has any, with ``terms``: the words in lower case, of
+    kind ``term`` (to be generalised) or ``removed``.
     """
-    near = store(texts.mapInArrow(
-        _neighbourhoods, "key long, entity string, term string, start long, end long"),
-        "neighbourhoods")
-    words = texts.select(F.explode(F.regexp_extract_all(
-        F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0))).alias("term"))
-    totals = (words.join(bounded_broadcast(near.select("term").distinct()), "term")
-              .groupBy("term").agg(F.count("*").alias("uses")))
-    beside = near.groupBy("entity", "term").agg(F.countDistinct("key", "start").alias("beside"))
-    holders = near.groupBy("entity").agg(F.countDistinct("key").alias("texts"))
+    held = store(texts.mapInArrow(_words_of_holders, "key long, entity string, term string")
+                 .distinct(), "entity-words")
+    near = held.where("entity is not null and term is not null")
+    holders = held.where("term is null").select("key", "entity")
+    beside = near.groupBy("entity", "term").agg(F.count("*").alias("beside"))
+    uses = (texts.mapInArrow(_count_texts, "term string, uses long")
+            .groupBy("term").agg(F.sum("uses").alias("uses"))
+            .join(near.select("term").distinct(), "term"))
     chance = F.least(F.col("texts") / F.lit(float(max(texts.count(), 1))), F.lit(0.5))
-    own = -F.log2(chance)
-    share = (F.col("beside") + PRIOR * chance) / (F.greatest("uses", "beside") + PRIOR)
-    told = (beside.join(totals, "term", "left").join(holders, "entity").select("entity", "term", (1 + F.log2(share) / own)
-                                               .alias("disclosed"))
+    share = (F.col("beside") + PRIOR * chance) / (F.col("uses") + PRIOR)
+    told = (beside.join(bounded_broadcast(uses), "term")
+            .join(bounded_broadcast(holders.groupBy("entity").agg(F.count("*").alias("texts"))),
+                  "entity")
+            .select("entity", "term", (1 - F.log2(share) / F.log2(chance)).alias("disclosed"))
             .where(F.col("disclosed") >= generalise))
     kind = F.when(F.col("disclosed") >= remove, "removed").otherwise("term")
-    return (near.join(bounded_broadcast(told), ["entity", "term"])
-            .groupBy("key", "start", "end").agg(F.max("disclosed").alias("disclosed"))
-            .groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
-                kind.alias("kind"), "start", "end"))).cast(SPANS).alias("terms")))
+    # Few entities share a disclosing word, while one entity may have very many words.
+    return (held.where("entity is null").select("key", "term")
+            .join(bounded_broadcast(told), "term").join(holders, ["key", "entity"])
+            .groupBy("key", "term").agg(F.max("disclosed").alias("disclosed"))
+            .groupBy("key").agg(F.collect_list(F.struct(kind.alias("kind"), "term")).alias("terms")))
 
 
 def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -153,14 +184,19 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     told = bounded_broadcast(disclosing_words(rows.select("key", "text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word = re.compile(TERM)
         for part in chunks(batches, "text"):
             spans, cleaned = [], []
             for text, terms in zip(part.column("text").to_pylist(), part.column("terms").to_pylist()):
                 found = entities(text)
-                base = list(found)
-                for t in sorted(terms or (), key=lambda t: (t["kind"] != "term", t["start"])):
-                    if all(t["end"] <= a or t["start"] >= b for _, a, b in base):
-                        found.append((t["kind"], t["start"], t["end"]))
+                if terms:
+                    kinds = {t["term"]: t["kind"] for t in terms}
+                    inside = bytearray(len(text))
+                    for _, a, b in found:
+                        inside[a:b] = b"\1" * (b - a)
+                    told = [(kinds[m[0].lower()], *m.span()) for m in word.finditer(text)
+                            if m[0].lower() in kinds and not any(inside[m.start():m.end()])]
+                    found += sorted(told, key=lambda t: t[0] != "term")
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
                 cleaned.append(redact(text, found) if found else text)
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),

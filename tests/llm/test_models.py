@@ -104,6 +104,16 @@ def test_words_beside_entities_seen_once_or_twice_are_taken_out(spark):
     assert "Ostrava" not in got[2] and "number" in got[2] and got[9] == texts[9]
 
 
+def test_disclosing_words_are_taken_out_of_the_whole_text(spark):
+    far = "plain words that say nothing " * 40
+    texts = [f"Quillon has quill@mail.example.com now. {far}So Quillon left; QUILLON!"]
+    texts += [f"{far}so now he left and has number {i}" for i in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.sanitise(rows).collect()}
+    assert got[0].clean_text == f"[term] has [email] now. {far}So [term] left; [term]!"
+    assert [texts[0][s.start:s.end].lower() for s in got[0].spans[1:]] == ["quillon"] * 3
+
+
 @pytest.mark.parametrize("reach, least", [(1.0, 1.0), (vector_search.REACH, 0.9)])
 def test_nearest_neighbours_match_brute_force(spark, monkeypatch, reach, least):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 400)
