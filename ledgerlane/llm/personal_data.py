@@ -9,9 +9,10 @@ the entity, as a share of the entity's own information:
 
 A word that tells nothing new scores 0 or less, one that occurs only near the entity 1.
 From ``GENERALISE`` on the word is replaced by its kind, from ``REMOVE`` on it is deleted,
-wherever it stands in a text that holds the entity.  Counts are of texts.  Most entities occur once or twice,
-so every pair is scored, and P(entity near | word) starts from P(entity) as if that had
-been seen ``PRIOR`` times: little evidence lowers the score but never rules a word out.
+wherever it stands in a text that holds the entity.  Counts are of different texts, since
+copies are no new evidence.  Most entities occur once or twice, so every pair is scored,
+and P(entity near | word) starts from P(entity) as if that had been seen ``PRIOR`` times:
+little evidence lowers the score but never rules a word out.
 """
 
 from __future__ import annotations
@@ -115,17 +116,24 @@ def _words_of_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts each word occurs, as partial counts (``term``, ``uses``)."""
+    """In how many texts each word occurs, as partial counts (``term``, ``uses``).
+
+    Each of a text's ``copies`` adds its share, so together they count once.
+    """
     term, uses = re.compile(TERM), Counter()
 
     def counted() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.string()),
-                                           pa.array(uses.values(), pa.int64())],
+                                           pa.array(map(float, uses.values()), pa.float64())],
                                           names=["term", "uses"])
 
     for part in chunks(batches, "text"):
-        for text in part.column("text").to_pylist():
-            uses.update({w.lower() for w in set(term.findall(text or ""))})
+        for text, copies in zip(part.column("text").to_pylist(), part.column("copies").to_pylist()):
+            words = {w.lower() for w in set(term.findall(text or ""))}
+            if copies is None:
+                uses.update(words)
+            else:
+                uses.update(dict.fromkeys(words, 1 / copies))
         if len(uses) > COUNTED_WORDS:
             yield counted()
             uses.clear()
@@ -144,10 +152,12 @@ def disclosing_words(texts: DataFrame, generalise: float = GENERALISE,
     near = held.where("entity is not null and term is not null")
     holders = held.where("term is null").select("key", "entity")
     beside = near.groupBy("entity", "term").agg(F.count("*").alias("beside"))
-    uses = (texts.mapInArrow(_count_texts, "term string, uses long")
-            .groupBy("term").agg(F.sum("uses").alias("uses"))
+    copies = store(texts.groupBy("key").agg(F.count("*").alias("copies")), "text-copies")
+    uses = (texts.join(bounded_broadcast(copies.where("copies > 1")), "key", "left")
+            .mapInArrow(_count_texts, "term string, uses double")
+            .groupBy("term").agg(F.round(F.sum("uses")).alias("uses"))
             .join(near.select("term").distinct(), "term"))
-    chance = F.least(F.col("texts") / F.lit(float(max(texts.count(), 1))), F.lit(0.5))
+    chance = F.least(F.col("texts") / F.lit(float(max(copies.count(), 1))), F.lit(0.5))
     share = (F.col("beside") + PRIOR * chance) / (F.col("uses") + PRIOR)
     told = (beside.join(bounded_broadcast(uses), "term")
             .join(bounded_broadcast(holders.groupBy("entity").agg(F.count("*").alias("texts"))),

@@ -114,6 +114,14 @@ def test_disclosing_words_are_taken_out_of_the_whole_text(spark):
     assert [texts[0][s.start:s.end].lower() for s in got[0].spans[1:]] == ["quillon"] * 3
 
 
+def test_copies_of_a_text_do_not_hide_a_disclosing_word(spark):
+    texts = [f"{a * 4} Quillon has quill@mail.example.com now" for a in "bcd"]
+    texts += ["Quillon went home now"] * 300 + [f"he has number {i} now" for i in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.clean_text for r in personal_data.sanitise(rows).collect()}
+    assert not any("Quillon" in got[i] for i in range(3)) and len(got) == 703
+
+
 @pytest.mark.parametrize("reach, least", [(1.0, 1.0), (vector_search.REACH, 0.9)])
 def test_nearest_neighbours_match_brute_force(spark, monkeypatch, reach, least):
     monkeypatch.setattr(vector_search, "SHARD_VECTORS", 400)
