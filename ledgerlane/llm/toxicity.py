@@ -7,7 +7,8 @@ by its matched clauses, never by a single word outside them.
 
 Labelled texts supply two things: the insults that the starting lexicon lacks, and
 the weight of every final state, which is how often texts with only such clauses are
-toxic.  A text's score is the chance that at least one of its clauses makes it so.
+toxic.  A text's score is that of its strongest clause, so a long text that often
+reports insults scores no higher than a short one that does it once.
 """
 
 from __future__ import annotations
@@ -185,6 +186,11 @@ def weigh_states(texts: DataFrame, lexicon: dict[int, list[int]]) -> tuple[np.nd
     return weights, (bad + 0.1) / (n + 10)
 
 
+def text_score(states: list[int], weights: np.ndarray, base: float) -> float:
+    """Chance that a text is toxic, from its strongest clause."""
+    return 1 - (1 - base) * (1 - float(weights[states].max(initial=0.0)))
+
+
 def score_toxicity(docs: DataFrame, lexicon: dict[int, list[int]], weights: np.ndarray,
                    base: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return (``id_col``, ``score``, ``clauses``) for every text; null reads as empty."""
@@ -192,7 +198,7 @@ def score_toxicity(docs: DataFrame, lexicon: dict[int, list[int]], weights: np.n
         reader = ClauseReader(lexicon)
         for part in chunks(batches, "text"):
             found = list(reader(part.column("text")))
-            scores = [1 - (1 - base) * float(np.prod(1 - weights[f])) for f in found]
+            scores = [text_score(f, weights, base) for f in found]
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(scores, pa.float64()),
                  pa.array(list(map(len, found)), pa.int64())], names=["id", "score", "clauses"])
@@ -230,8 +236,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(lexicon)
         for part in chunks(batches, "text"):
-            keep = [1 - (1 - base) * float(np.prod(1 - weights[f])) < limit
-                    for f in reader(part.column("text"))]
+            keep = [text_score(f, weights, base) < limit for f in reader(part.column("text"))]
             yield part.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -39,6 +39,15 @@ def test_clauses_not_words_decide(spark):
     assert toxicity.drop_toxic(rows, none).count() == 7
 
 
+def test_reported_insults_do_not_add_up_in_a_long_text(spark):
+    report = "The day was fine. He said you are an idiot. She is not a loser. " * 500
+    rows = spark.createDataFrame([(0, report), (1, report + "You are an idiot.")], "doc_id long, text string")
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(rows, *toxicity.learn_grammar(rows, none, F.lit(True)))
+    assert {r.doc_id: r.score >= 0.5 for r in scores.collect()} == {0: False, 1: True}
+    assert [r.doc_id for r in toxicity.drop_toxic(rows, none).collect()] == [0]
+
+
 def test_quality_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "text string, label int")
     weights = quality.train(none)
