@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlane.operators.ledger import account_rollup
-from ledgerlane.session import bounded_broadcast
+from ledgerlane.session import bounded_broadcast, checkpoint_root
 
 FACT_COLUMNS = ("ID", "tenant", "doc_date", "amount", "currency", "customer_id", "customer_name",
                 "customer_country", "snapshot_at", "account_type", "root_code", "cost_center")
@@ -22,29 +22,62 @@ def finite(c: str) -> Column:
     return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), F.col(c))
 
 
+def with_snapshots(txns: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``s``: the customer's last snapshot up to the document date, or else its first.
+
+    Snapshots and transactions are put into one order by customer and time and cut into
+    ranges, so a busy customer spans several.  The last snapshot is carried forward within
+    a range; one row per customer and range holds what the ranges before it end with.
+    """
+    checkpoint_root(txns.sparkSession)
+    customer = ["customer_id", "tenant"]
+    snapshot = F.struct("extracted_at", "name", "country")
+    seen = (customers.where(F.col("customer_id").isNotNull() & F.col("tenant").isNotNull())
+            .select(*customer, snapshot.alias("_s")).distinct()
+            .withColumn("_at", F.col("_s.extracted_at")).withColumn("_order", F.xxhash64("_s")))
+    rows = txns.select("*", F.col("doc_date").alias("_at"), F.xxhash64("ID").alias("_order"),
+                       F.lit(True).alias("_txn"))
+    order = ["_at", F.col("_txn").asc_nulls_first(), "_order"]
+    parts = int(txns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from sampling, so the ranges are written once.
+    ranged = (rows.unionByName(seen, allowMissingColumns=True)
+              .repartitionByRange(parts, *customer, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True))
+    dated = F.when(F.col("_s.extracted_at").isNotNull(), F.col("_s"))
+    ranges = Window.partitionBy(*customer).orderBy("_range")
+    ends = (ranged.where("_s is not null").groupBy(*customer, "_range")
+            .agg(F.max(dated).alias("_last"), F.min("_s").alias("_first")))
+    # Every range of a customer needs a row, also one without snapshots.
+    ends = (ranged.where("customer_id is not null and tenant is not null")
+            .select(*customer, "_range").distinct().join(ends, [*customer, "_range"], "left")
+            .select(*customer, "_range",
+                    F.max("_last").over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+                    .alias("_before"),
+                    F.min("_first").over(Window.partitionBy(*customer)).alias("_first")))
+    within = (Window.partitionBy("_range", *customer).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (ranged.withColumn("_within", F.max(dated).over(within)).where("_txn").drop("_s")
+            .join(bounded_broadcast(ends), [*customer, "_range"], "left")
+            .withColumn("s", F.when(F.col("_at").isNotNull(), F.coalesce("_within", "_before")))
+            .withColumn("s", F.coalesce("s", "_first"))
+            .select(*txns.columns, "s"))
+
+
 def transaction_facts(txns: DataFrame, customers: DataFrame, accounts: DataFrame,
                       extras: DataFrame) -> DataFrame:
     """Each transaction with the customer as known on its date, its account and cost centre.
 
-    A customer's snapshots travel as one sorted array, so a transaction meets one
-    row and the join never multiplies; the snapshot is picked from the array.  It is
-    the last one up to the document date, or the first when all are later.
+    That is its last snapshot up to the document date, or the first when all are later.
     """
-    snapshots = (customers.groupBy("customer_id", "tenant")
-                 .agg(F.array_sort(F.collect_set(F.struct("extracted_at", "name", "country")))
-                      .alias("snapshots")))
-    known = F.filter("snapshots", lambda s: s["extracted_at"] <= F.col("doc_date"))
     chart = bounded_broadcast(
         accounts.select("account_id", label("account_type").alias("account_type"))
         .join(account_rollup(accounts).select("account_id", "root_code"), "account_id"))
     centres = (extras.where(F.col("cost_center").isNotNull()).groupBy("ID")
                .agg(F.max(F.struct("updated_at", "cost_center")).alias("centre")))
-    return (txns.select("ID", "tenant", "doc_date", "amount", label("currency").alias("currency"),
-                        "customer_id", "account_id")
+    rows = txns.select("ID", "tenant", "doc_date", "amount", label("currency").alias("currency"),
+                       "customer_id", "account_id")
+    return (with_snapshots(rows, customers)
             .join(chart, "account_id", "left")
-            .join(snapshots, ["customer_id", "tenant"], "left")
-            .withColumn("s", F.coalesce(F.try_element_at(known, F.lit(-1)), F.get("snapshots", F.lit(0))))
-            .drop("snapshots")
             .join(centres, "ID", "left")
             .select("ID", "tenant", "doc_date", "amount", "currency", "customer_id",
                     F.col("s.name").alias("customer_name"),
