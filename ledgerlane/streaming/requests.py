@@ -10,22 +10,23 @@ open when it arrives.
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+from typing import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
+from ledgerlane.llm.storage import store
 from ledgerlane.operators import requests as Q
+from ledgerlane.operators.sequences import prefix_aggregate
 from ledgerlane.plans.requests import RELEASED_BATCHES_SQL, VALIDATE_UPLOAD_REQUESTS_SQL
+from ledgerlane.session import bounded_broadcast
 from ledgerlane.streaming.runner import new_run_folders, read_sink, read_stream, sink_batches
 
 VALIDATED_SCHEMA = ("request_id bigint, tenant string, source string, file_name string, "
                     "last_file string, status int, landing_key string, releases boolean")
 RELEASE_SCHEMA = ("tenant string, batch_no int, n_files int, n_requested int, "
                   "released_at timestamp_ntz")
-GATE_STATE_SCHEMA = "batch_no int, n_files int, n_requested int"
+OPEN_SCHEMA = "tenant string, batch_no int, n_files int, n_requested int"
 
 
 def validated_stream(stream: DataFrame) -> DataFrame:
@@ -47,45 +48,39 @@ def validate_requests_stream(spark: SparkSession, root: str,
     return read_sink(spark, sink, VALIDATED_SCHEMA)
 
 
-def _gate(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-tenant state machine: close the open batch at each marker.
+def close_batches(flags: DataFrame, opened: DataFrame) -> DataFrame:
+    """Each tenant's batches after the requests ``flags``, closed ones and the open one.
 
-    Rows are numbered into segments by the markers before them (a cumulative
-    sum), so the work per micro-batch is vectorised; only the closed batches,
-    one per marker, are visited one by one.
+    ``opened`` holds the batch that each tenant had open before.  Requests are numbered
+    by the markers before them and summed per batch, so no task holds all of a tenant's.
     """
-    tenant = key[0]
-    if state.exists:
-        batch_no, n_files, n_requested = state.get
-    else:
-        batch_no, n_files, n_requested = 1, 0, 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id")
-    marker = rows["is_marker"].to_numpy(dtype=bool)
-    member = rows["is_member"].to_numpy(dtype=bool)
-    segment = np.cumsum(marker) - marker
-    closed = int(marker.sum())
-    files = np.bincount(segment, weights=member, minlength=closed + 1).astype("int64")
-    requested = np.bincount(segment, minlength=closed + 1).astype("int64")
-    files[0] += n_files
-    requested[0] += n_requested
-    marker_ts = rows["ts"].to_numpy()[marker]
-    out = pd.DataFrame({
-        "tenant": [tenant] * closed,
-        "batch_no": np.arange(batch_no, batch_no + closed, dtype="int32"),
-        "n_files": files[:closed].astype("int32"),
-        "n_requested": requested[:closed].astype("int32"),
-        "released_at": marker_ts})
-    state.update((batch_no + closed, int(files[closed]), int(requested[closed])))
-    if closed:
-        yield out
-
-
-def release_stream(stream: DataFrame) -> DataFrame:
-    """Closed batches as they are released."""
-    return (Q.gate_flags(Q.distinct_requests(stream))
-            .groupBy("tenant")
-            .applyInPandasWithState(_gate, RELEASE_SCHEMA, GATE_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    numbered = prefix_aggregate(flags, ["tenant"], "request_id", F.col("is_marker").cast("long"),
+                                "sum", "later")
+    parts = numbered.groupBy("tenant", "later").agg(
+        F.count_if("is_member").alias("n_files"), F.count(F.lit(1)).alias("n_requested"),
+        F.max(F.when(F.col("is_marker"), F.col("ts"))).alias("released_at"),
+        F.max("is_marker").alias("closed"))
+    before = opened.select("tenant", F.lit(0).alias("later"), "n_files", "n_requested",
+                           F.lit(None).cast("timestamp_ntz").alias("released_at"),
+                           F.lit(False).alias("closed"))
+    first = opened.select("tenant", F.col("batch_no").alias("first"))
+    return (parts.unionByName(before).groupBy("tenant", "later")
+            .agg(F.sum("n_files").cast("int").alias("n_files"),
+                 F.sum("n_requested").cast("int").alias("n_requested"),
+                 F.max("released_at").alias("released_at"), F.max("closed").alias("closed"))
+            .join(bounded_broadcast(first), "tenant", "left")
+            .select("tenant", (F.coalesce("first", F.lit(1)) + F.col("later")).cast("int")
+                    .alias("batch_no"), "n_files", "n_requested", "released_at", "closed"))
+
+
+def open_batches(batches: DataFrame) -> DataFrame:
+    """The open batch of each tenant; an empty one where the last is closed."""
+    last = batches.groupBy("tenant").agg(F.max(F.struct(
+        "batch_no", "closed", "n_files", "n_requested")).alias("last"))
+    closed = F.col("last.closed")
+    return last.select("tenant", (F.col("last.batch_no") + closed.cast("int")).alias("batch_no"),
+                       *[F.when(closed, 0).otherwise(F.col(f"last.{c}")).alias(c)
+                         for c in ("n_files", "n_requested")])
 
 
 def release_batches_stream(spark: SparkSession, root: str,
@@ -97,23 +92,29 @@ def release_batches_stream(spark: SparkSession, root: str,
     ``on_release`` receives the releases of each micro-batch (a few rows per
     tenant) to start the tenants' processing runs.  A micro-batch replayed
     after a failure writes the same rows again; the pair (tenant, batch_no)
-    identifies a release, so the callee can ignore a repeated signal.
+    identifies a release, so the callee can ignore a repeated signal.  The open
+    batches after each micro-batch are kept beside the stream's checkpoint, so a
+    replay starts from the same ones.
     """
     sink, ckpt = folders or new_run_folders(spark, "release-batches")
     src = read_stream(spark, root, "upload_requests",
                       max_files_per_trigger=max_files_per_trigger)
 
-    def each(batch: DataFrame, batch_id: int) -> DataFrame:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    def each(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        kept = f"{ckpt}/open-batches/batch_id="
+        opened = (session.read.schema(OPEN_SCHEMA).parquet(f"{kept}{batch_id - 1}") if batch_id
+                  else session.createDataFrame([], OPEN_SCHEMA))
+        batches = store(close_batches(store(batch, "requests"), opened), "batches")
+        open_batches(batches).write.mode("overwrite").parquet(f"{kept}{batch_id}")
+        released = batches.where("closed").drop("closed")
+        released.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
         if on_release is not None:
-            rows = [r.asDict() for r in batch.collect()]
+            rows = [r.asDict() for r in released.collect()]
             if rows:
                 on_release(rows)
-        batch.unpersist()
-        return None
 
-    sink_batches(release_stream(src), sink, ckpt, process=each)
+    sink_batches(Q.gate_flags(Q.distinct_requests(src)), sink, ckpt, process=each)
     return read_sink(spark, sink, RELEASE_SCHEMA)
 
 

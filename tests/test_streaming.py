@@ -107,3 +107,17 @@ def test_release_signal_names_each_batch(spark, root):
     out = SR.release_batches_stream(spark, root, on_release=seen.extend)
     assert sorted((r["tenant"], r["batch_no"]) for r in seen) == \
         sorted((r.tenant, r.batch_no) for r in out.collect())
+
+
+def test_a_tenants_requests_are_summed_without_gathering_them(spark):
+    flags = spark.range(3000).selectExpr(
+        "id AS request_id", "timestamp_ntz'2024-01-01 00:00:00' AS ts", "'t' AS tenant",
+        "id % 2 = 0 AS is_member", "id IN (998, 1998) AS is_marker")
+    opened = spark.createDataFrame([("t", 4, 5, 6), ("u", 2, 1, 1)], SR.OPEN_SCHEMA)
+    batches = SR.close_batches(flags, opened)
+    assert "Pandas" not in batches._jdf.queryExecution().toString()
+    assert sorted(tuple(r)[:4] + (r.closed,) for r in batches.collect()) == [
+        ("t", 4, 505, 1005, True), ("t", 5, 500, 1000, True), ("t", 6, 500, 1001, False),
+        ("u", 2, 1, 1, False)]
+    assert sorted(map(tuple, SR.open_batches(batches.where("batch_no < 6")).collect())) == [
+        ("t", 6, 0, 0), ("u", 2, 1, 1)]
