@@ -15,11 +15,10 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlane.llm.storage import store
 from ledgerlane.operators import requests as Q
 from ledgerlane.operators.sequences import prefix_aggregate
 from ledgerlane.plans.requests import RELEASED_BATCHES_SQL, VALIDATE_UPLOAD_REQUESTS_SQL
-from ledgerlane.session import bounded_broadcast
+from ledgerlane.session import bounded_broadcast, store
 from ledgerlane.streaming.runner import new_run_folders, read_sink, read_stream, sink_batches
 
 VALIDATED_SCHEMA = ("request_id bigint, tenant string, source string, file_name string, "
