@@ -12,9 +12,9 @@ from ledgerlane.llm.exact_copies import drop_copies
 from ledgerlane.llm.mixing import mix_sources
 from ledgerlane.llm.near_copies import drop_near_copies
 from ledgerlane.llm.packing import pack_documents
-from ledgerlane.llm.storage import store
 from ledgerlane.llm.tokens import ranks_path
 from ledgerlane.llm.toxicity import drop_toxic
+from ledgerlane.session import store
 from ledgerlane.sources.tables import read_table
 
 

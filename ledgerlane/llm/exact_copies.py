@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlane.llm.storage import store
+from ledgerlane.session import store
 from ledgerlane.sources.tables import read_table
 
 BITS_PER_ROW = 16

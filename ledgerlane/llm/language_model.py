@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.labelled import fold
-from ledgerlane.llm.storage import store
 from ledgerlane.llm.words import U64, WordHasher, chunks, mix
+from ledgerlane.session import store
 from ledgerlane.sources.tables import read_table
 
 # Words with classes of their own, words whose counts travel with the tasks.

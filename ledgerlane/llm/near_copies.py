@@ -28,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlane.llm.storage import store
 from ledgerlane.llm.words import U64, WordHasher, chunks, distinct, mix, shingles
 from ledgerlane.operators.components import connected_components
+from ledgerlane.session import store
 from ledgerlane.sources.tables import read_table
 
 SHINGLE_WORDS = 5

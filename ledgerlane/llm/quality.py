@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.labelled import fold, labelled_texts
-from ledgerlane.llm.storage import store
 from ledgerlane.llm.words import U64, WordHasher, chunks, mix, text_bytes
+from ledgerlane.session import store
 from ledgerlane.sources.tables import read_table
 
 # Labelled texts that training reads at most, the tasks that share them, and passes.

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlane.llm.storage import store
+from ledgerlane.session import store
 from ledgerlane.sources.tables import read_table
 
 SHARD_VECTORS = 8192
