@@ -129,20 +129,21 @@ def shouting(html: str) -> Column:
     return F.when(F.length(text) > 0, 2 * loud > F.length(text))
 
 
-def judge_urls(pages: DataFrame, bad: Column, url_col: str = "url",
+def judge_urls(pages: DataFrame, outcomes: DataFrame, url_col: str = "url",
                rules: Sequence[tuple[str, str]] = RULES, bad_share: float = BAD_SHARE) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) to each page.
 
-    ``bad`` says of a page whether it is a bad one, null if unknown.  The longest rule that
-    fits decides; elsewhere the host's reputation does.  Rules are a short list of (verdict,
-    host/path).  Null URLs and those without ``://`` have an empty host and are judged
-    by each other's pages.  Every row counts, repeated ones too, and columns of the added
-    names are replaced.  An empty table gives no rows.
+    ``outcomes`` holds the URL of every page that was looked at and whether it is ``bad``,
+    null if unknown.  The longest rule that fits decides; elsewhere the host's reputation
+    does.  Rules are a short list of (verdict, host/path).  Null URLs and those without
+    ``://`` have an empty host and are judged by each other's pages.  Every row counts,
+    repeated ones too, and columns of the added names are replaced.  An empty table gives
+    no rows.
     """
     host, path = url_parts(url_col)
     kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     rows = pages.select(F.struct(*kept).alias("page"), host.alias("host"), path.alias("path"))
-    hosts = host_reputation(pages.select(host.alias("host"), bad.alias("bad")))
+    hosts = host_reputation(outcomes.select(host.alias("host"), "bad"))
     blocked = hosts.where(F.col("low") > bad_share).select("host", F.lit(True).alias("blocked"))
     rows = _attach(rows, blocked, "host").withColumn(
         "ruled", matched_rule(F.col("host"), F.col("path"), rules))
@@ -152,5 +153,6 @@ def judge_urls(pages: DataFrame, bad: Column, url_col: str = "url",
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every crawled page by URL rules and by how its host's pages read."""
-    pages = read_table(spark, root, "pages").select("page_id", "url", shouting("html").alias("bad"))
-    return judge_urls(pages, F.col("bad")).select("page_id", "host", "path", "rule", "verdict")
+    pages = read_table(spark, root, "pages")
+    outcomes = pages.select("url", shouting("html").alias("bad"))
+    return judge_urls(pages.select("page_id", "url"), outcomes).drop("url")

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlane.llm.url_filter import (BOUND, LEAST_TIE, MOST_TIE, RULES, host_reputation,
                                        judge_urls, shouting)
@@ -68,12 +67,12 @@ def test_rules_and_odd_urls(spark):
         "http://É.net/" + "p" * 300_000: ("É.net", "/" + "p" * 300_000, "net/", "block")}
     rows = [(i, u, "clash", None) for i, u in enumerate(urls)] + [(0, next(iter(urls)), "clash", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, verdict string, bad boolean")
-    out = judge_urls(pages, F.col("bad"))
+    out = judge_urls(pages, pages)
     assert out.columns == ["page_id", "url", "bad", "host", "path", "rule", "verdict"]
     got = out.collect()
     assert len(got) == len(rows)
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == urls
-    assert judge_urls(pages.limit(0), F.col("bad")).collect() == []
+    assert judge_urls(pages.limit(0), pages.limit(0)).collect() == []
     assert {v for v, _ in RULES} == {"allow", "block"}
 
 
@@ -83,5 +82,5 @@ def test_pages_of_a_bad_host_are_blocked(spark):
     rows = [(u, h) for u, html in hosts.items() for h in html] + [("http://new.example.org/", loud),
                                                                   ("http://new.example.org/", None)]
     pages = spark.createDataFrame(rows, "url string, html string").withColumn("bad", shouting("html"))
-    blocked = judge_urls(pages, F.col("bad"), rules=(("allow", "gov/"),)).where("verdict = 'block'")
+    blocked = judge_urls(pages, pages, rules=(("allow", "gov/"),)).where("verdict = 'block'")
     assert {r.host for r in blocked.collect()} == {"mall.example.com"}
