@@ -195,11 +195,13 @@ def restore_plan(inventory: DataFrame, as_of: datetime) -> DataFrame:
     one.  Equal content hashes count as the same content.
     """
     version = F.struct("modified", "version_id", "is_delete_marker", "size", "etag")
+    # As text, since a Python datetime would be shifted by the session's time zone.
+    until = F.lit(as_of.isoformat()).cast("timestamp_ntz")
     keys = (inventory
             .where((K.segment("key", 2) == K.LANDING_ZONE) & ~K.is_folder_marker("key"))
             .groupBy("key")
-            .agg(F.max(F.when(F.col("modified") <= F.lit(as_of).cast("timestamp_ntz"), version))
-                 .alias("old"), F.max(version).alias("now")))
+            .agg(F.max(F.when(F.col("modified") <= until, version)).alias("old"),
+                 F.max(version).alias("now")))
     was = F.coalesce(~F.col("old.is_delete_marker"), F.lit(False))
     present = ~F.col("now.is_delete_marker")
     same = ((F.col("old.version_id") == F.col("now.version_id"))

@@ -12,12 +12,13 @@ copies remain), ``stop`` records it and leaves out the rest of its task, and
 from __future__ import annotations
 
 import uuid
-from typing import Callable, Iterator
+from contextlib import closing
+from typing import BinaryIO, Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ledgerlane.sources.objects import CHUNK, filesystem, spread
+from ledgerlane.sources.objects import CHUNK, OpenVersion, filesystem, spread
 
 OUTCOME_SCHEMA = ("key string, dest_key string, action string, ok boolean, status int, "
                   "bytes bigint, error string")
@@ -28,13 +29,12 @@ def safe_key(key: str) -> bool:
     return bool(key) and not key.startswith("/") and ".." not in key.split("/")
 
 
-def _copy_one(src_fs, src_path: str, dst_fs, dst_path: str) -> int:
+def _copy_one(source: BinaryIO, dst_fs, dst_path: str) -> int:
     parent = dst_path.rsplit("/", 1)[0]
     dst_fs.create_dir(parent, recursive=True)
     tmp = f"{parent}/.tmp-{uuid.uuid4().hex}"
     n = 0
-    with src_fs.open_input_stream(src_path, compression=None) as s, \
-            dst_fs.open_output_stream(tmp, compression=None) as d:
+    with closing(source) as s, dst_fs.open_output_stream(tmp, compression=None) as d:
         while True:
             chunk = s.read(CHUNK)
             if not chunk:
@@ -47,14 +47,16 @@ def _copy_one(src_fs, src_path: str, dst_fs, dst_path: str) -> int:
 
 def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = None,
                  action: str = "copy", on_error: str = "raise",
-                 record_missing: bool = False) -> DataFrame:
+                 record_missing: bool = False,
+                 open_version: OpenVersion | None = None) -> DataFrame:
     """Copy every ``key`` under ``source_root`` to ``dest_key`` under ``dest_root``.
 
-    The source stays in place.  Keys with a ``..`` segment or a leading
-    ``/`` are refused, so no copy leaves its root.  With ``record_missing`` a source
-    that no longer exists gives a failed outcome and never stops the job.  Returns the outcomes;
-    write them once before reading them, since Spark may recompute a
-    DataFrame.
+    With ``open_version`` the bytes are those of each route's ``version_id``, which may
+    have been replaced or deleted since.  The source stays in place.  Keys with a ``..``
+    segment or a leading ``/`` are refused, so no copy leaves its root.  With
+    ``record_missing`` a source that no longer exists gives a failed outcome and never
+    stops the job.  Returns the outcomes; write them once before reading them, since
+    Spark may recompute a DataFrame.
     """
     if on_error not in ("raise", "stop", "continue"):
         raise ValueError(on_error)
@@ -66,11 +68,13 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
         stopped = False
         for batch in batches:
             rows = []
-            for key, dest in zip(batch["key"], batch["dest_key"]):
+            for key, dest, *version in batch.itertuples(index=False, name=None):
                 try:
                     if not (safe_key(key) and safe_key(dest)):
                         raise ValueError("unsafe key: a '..' segment or an absolute path")
-                    n = _copy_one(sfs, f"{sbase}/{key}", dfs, f"{dbase}/{dest}")
+                    source = (open_version(key, *version) if open_version else
+                              sfs.open_input_stream(f"{sbase}/{key}", compression=None))
+                    n = _copy_one(source, dfs, f"{dbase}/{dest}")
                     rows.append((key, dest, action, True, None, n, None))
                 except Exception as e:
                     missing = record_missing and isinstance(e, FileNotFoundError)
@@ -85,7 +89,8 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
             if stopped:
                 return
 
-    return spread(routes.select("key", "dest_key")).mapInPandas(run, OUTCOME_SCHEMA)
+    columns = ["key", "dest_key", *(["version_id"] if open_version else [])]
+    return spread(routes.select(*columns)).mapInPandas(run, OUTCOME_SCHEMA)
 
 
 def delete_files(keys: DataFrame, root: str) -> int:

@@ -1,24 +1,34 @@
 """Object listings and object bytes, read on executors.
 
-Listing runs one task per prefix through ``pyarrow.fs``, which, unlike
-Spark's ``binaryFile`` source, also reports empty files and names starting
-with ``_`` or ``.``.  Hashes are computed in chunks, so no object is held in
-memory whole.
+Listing goes through ``pyarrow.fs``, which, unlike Spark's ``binaryFile``
+source, also reports empty files and names starting with ``_`` or ``.``.  A
+task lists folders until it has seen its share and hands back the rest, so one
+large prefix spreads over the cluster.  Hashes are computed in chunks, so no
+object is held in memory whole.
 """
 
 from __future__ import annotations
 
 import hashlib
-from typing import Iterator, Sequence
+from typing import BinaryIO, Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlane.session import scratch_path
+
 LISTING_SCHEMA = "key string, size bigint, modified timestamp_ntz"
 CHECKSUM_SCHEMA = "key string, size bigint, md5 string, error string"
 CHUNK = 8 << 20
 # Files that one task hashes, copies or sends.
 FILES_PER_TASK = 16
+# Most tasks of one transfer or listing, per core of the cluster.
+TASKS_PER_CORE = 8
+# Entries that a task lists before it hands back the folders it has left.
+LISTING_SHARE = 10_000
+
+# Opens the bytes of one version of an object, given its key and version id.
+OpenVersion = Callable[[str, str], BinaryIO]
 
 
 def filesystem(root: str):
@@ -35,39 +45,80 @@ def filesystem(root: str):
     return f, base.rstrip("/")
 
 
+def version_folder(root: str) -> OpenVersion:
+    """Versions kept as files ``{root}/{key}/{version_id}``."""
+    def open_version(key: str, version_id: str) -> BinaryIO:
+        f, base = filesystem(root)
+        return f.open_input_stream(f"{base}/{key}/{version_id}", compression=None)
+    return open_version
+
+
+def s3_versions(bucket: str, **client_options) -> OpenVersion:
+    """Versions that a versioned S3 bucket keeps itself; executors need ``boto3``."""
+    def open_version(key: str, version_id: str) -> BinaryIO:
+        import boto3
+        client = boto3.client("s3", **client_options)
+        return client.get_object(Bucket=bucket, Key=key, VersionId=version_id)["Body"]
+    return open_version
+
+
 def spread(files: DataFrame, per_task: int = FILES_PER_TASK) -> DataFrame:
-    """Deal a list of files out to enough tasks, however few partitions it came in."""
-    return files.repartition(max(1, -(-files.count() // per_task)))
+    """Deal a list of files out to enough tasks, however few partitions it came in.
+
+    A long list gets a number of tasks that the cluster can run, each with more files.
+    """
+    most = TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(1, min(most, -(-files.count() // per_task))))
 
 
 def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str] = ("",),
-                 partitions: int | None = None) -> DataFrame:
+                 share: int = LISTING_SHARE) -> DataFrame:
     """Every object under each prefix of the store at ``root``, recursively.
 
-    Directories appear as folder markers (keys ending in ``/``).
+    Directories appear as folder markers (keys ending in ``/``).  A task lists folder by
+    folder until it has seen ``share`` entries.  The folders it has left are dealt out anew
+    to all tasks, whose share doubles each time, until none is left.  The result is stored,
+    so all that reads it sees the same objects.
     """
-    def lister(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-        f, base = filesystem(root)
-        for batch in batches:
-            for prefix in batch["prefix"]:
-                start = f"{base}/{prefix}".rstrip("/")
-                sel = pafs.FileSelector(start, recursive=True, allow_not_found=True)
-                rows = []
-                for info in f.get_file_info(sel):
-                    rel = info.path[len(base) + 1:]
-                    if info.type == pafs.FileType.Directory:
-                        rows.append((rel + "/", 0, info.mtime))
-                    elif info.type == pafs.FileType.File:
-                        rows.append((rel, info.size, info.mtime))
-                out = pd.DataFrame(rows, columns=["key", "size", "modified"])
-                if len(out):
-                    out["modified"] = pd.to_datetime(out["modified"]).dt.tz_localize(None)
-                yield out
-
-    n = partitions or max(1, len(prefixes))
-    pre = spark.createDataFrame([(p,) for p in prefixes], "prefix string").repartition(n)
-    return pre.mapInPandas(lister, LISTING_SCHEMA)
+    def lister(entries: int):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            from pyarrow import fs as pafs
+            f, base = filesystem(root)
+            left, seen = [], 0
+            for batch in batches:
+                left.extend(batch["key"])
+                while left and seen < entries:
+                    start = f"{base}/{left.pop()}".rstrip("/")
+                    rows = []
+                    for info in f.get_file_info(pafs.FileSelector(start, allow_not_found=True)):
+                        rel = info.path[len(base) + 1:]
+                        if info.type == pafs.FileType.Directory:
+                            rows.append((rel + "/", 0, info.mtime, False))
+                            left.append(rel + "/")
+                        elif info.type == pafs.FileType.File:
+                            rows.append((rel, info.size, info.mtime, False))
+                    seen += len(rows)
+                    yield frame(rows)
+            yield frame([(folder, 0, None, True) for folder in left])
+        return run
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=["key", "size", "modified", "unlisted"])
+        out["modified"] = pd.to_datetime(out["modified"], utc=True).dt.tz_localize(None)
+        return out
+
+    path = scratch_path(spark, "listing")
+    schema = f"{LISTING_SCHEMA}, unlisted boolean"
+    folders = spark.createDataFrame([(p,) for p in prefixes], "key string")
+    parts = []
+    while not folders.isEmpty():
+        parts.append(f"{path}/{len(parts)}")
+        found = spread(folders, 1).mapInPandas(lister(share << len(parts) - 1), schema)
+        found.write.parquet(parts[-1])
+        folders = spark.read.schema(schema).parquet(parts[-1]).where("unlisted").select("key")
+    if not parts:
+        return spark.createDataFrame([], LISTING_SCHEMA)
+    return spark.read.schema(schema).parquet(*parts).where("NOT unlisted").drop("unlisted")
 
 
 def object_checksums(keys: DataFrame, root: str) -> DataFrame:

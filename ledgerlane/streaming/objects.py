@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlane.functions import keys as K
 from ledgerlane.operators.objects import current_objects
 from ledgerlane.operators.transfer import copy_objects
+from ledgerlane.sources.objects import OpenVersion
 from ledgerlane.sources.tables import read_table
 from ledgerlane.streaming.runner import new_run_folders, read_sink, read_stream, sink_batches
 
@@ -32,11 +33,16 @@ def version_routes(versions: DataFrame) -> DataFrame:
 
 def archive_new_versions_stream(spark: SparkSession, root: str, store_root: str | None = None,
                                 max_files_per_trigger: int | None = None,
-                                folders: tuple[str, str] | None = None) -> DataFrame:
+                                folders: tuple[str, str] | None = None,
+                                open_version: OpenVersion | None = None) -> DataFrame:
     """Archive each new landing-file version once; returns every archived version.
 
     With ``store_root`` the bytes are copied; the routes are recorded per micro-batch
-    either way.  The store hands out the current bytes of a key only, so a version that
+    either way.  ``open_version`` reads each version's own bytes, so none is missed.
+    Versions of one hour share a destination: the newest of a micro-batch is written last,
+    and a versioned store keeps the others behind it.
+
+    Without ``open_version`` only current bytes can be read, so a version that
     was replaced or deleted before its turn gets a failed outcome, and the stream goes
     on.  Any other failed copy fails the batch, which is retried from the checkpoint.
     """
@@ -46,7 +52,15 @@ def archive_new_versions_stream(spark: SparkSession, root: str, store_root: str
 
     def each(batch: DataFrame, batch_id: int) -> DataFrame:
         routes = version_routes(batch)
-        if store_root is not None:
+        if store_root is not None and open_version is not None:
+            order = F.struct("modified", "version_id")
+            newest = (routes.join(batch.select("version_id", "modified"), "version_id")
+                      .groupBy("dest_key").agg(F.max_by("version_id", order).alias("version_id")))
+            for turn, how in enumerate(("left_anti", "left_semi")):
+                copy_objects(routes.join(newest, "version_id", how), store_root, action="archive",
+                             open_version=open_version).write.mode("overwrite").parquet(
+                    f"{sink}-outcomes/batch_id={batch_id}/turn={turn}")
+        elif store_root is not None:
             live = current_objects(read_table(spark, root, "object_inventory"))
             copied = copy_objects(routes.join(live, "version_id", "left_semi"), store_root,
                                   action="archive", on_error="raise", record_missing=True)

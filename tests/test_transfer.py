@@ -1,12 +1,18 @@
 """Listing, copying and delivering real files in a folder built by the test."""
 
 import hashlib
+import io
 import os
+import sys
+from datetime import datetime
 
 import pytest
 
 from ledgerlane.operators.transfer import copy_objects, deliver, folder_put
-from ledgerlane.sources.objects import list_objects, object_checksums
+from ledgerlane.plans.runs import restore_landing_run
+from ledgerlane.sources.objects import (list_objects, object_checksums, s3_versions,
+                                        version_folder)
+from ledgerlane.streaming.objects import archive_new_versions_stream
 
 # File names and bodies made up for the test, odd ones included.
 FILES = {
@@ -125,3 +131,95 @@ def test_unsafe_destinations_are_refused(spark, store, workdir):
     rows = {r.dest_key: r.ok for r in copy_objects(routes, store, on_error="continue").collect()}
     assert rows == {"../escape.csv": False, "/abs.csv": False, "ok/fine.csv": True}
     assert not os.path.exists(os.path.join(os.path.dirname(store), "escape.csv"))
+
+
+def test_one_large_folder_tree_is_listed_by_many_tasks(spark, workdir):
+    want = set()
+    for i in range(60):
+        folder = f"T/raw_data/{i % 4}/{i}/"
+        os.makedirs(f"{workdir}/{folder}")
+        want |= {folder, f"T/raw_data/{i % 4}/"} | {f"{folder}{k}.csv" for k in range(5)}
+        for k in range(5):
+            open(f"{workdir}/{folder}{k}.csv", "w").close()
+    listing = list_objects(spark, workdir, ["T/raw_data/"], share=6)
+    keys = [r.key for r in listing.collect()]
+    assert set(keys) == want and len(keys) == len(want)
+    folders = {f.rsplit("/", 2)[1] for f in listing.inputFiles()}
+    assert len(folders) > 2 and len(listing.inputFiles()) > 10
+    assert sorted(keys) == sorted(r.key for r in list_objects(spark, workdir, ["T/raw_data"]).collect())
+
+
+VERSIONS = ("key string, version_id string, size long, modified timestamp_ntz, etag string, "
+            "is_delete_marker boolean")
+
+
+def _version(key, day, hour, body, folder, deleted=False):
+    """One inventory row; the bytes lie at key/version in ``folder``."""
+    name = f"v{day}.{hour}"
+    if not deleted:
+        os.makedirs(f"{folder}/{key}", exist_ok=True)
+        with open(f"{folder}/{key}/{name}", "w") as f:
+            f.write(body)
+    return (key, name, len(body), datetime(2024, 3, day, hour), None, deleted)
+
+
+def _bodies(root):
+    return {os.path.relpath(os.path.join(d, n), root): open(os.path.join(d, n)).read()
+            for d, _, names in os.walk(root) for n in names if not n.startswith(".")}
+
+
+def test_landing_zone_is_restored_from_old_versions(spark, workdir):
+    kept, back = f"{workdir}/versions", f"{workdir}/restored"
+    zone = "T/raw_data/e/"
+    rows = [_version(zone + "replaced.csv", 1, 0, "old", kept), _version(zone + "replaced.csv", 9, 0, "new", kept),
+            _version(zone + "deleted.csv", 1, 0, "lost", kept),
+            _version(zone + "deleted.csv", 8, 0, "", kept, deleted=True),
+            _version(zone + "same.csv", 2, 0, "same", kept), _version(zone + "later.csv", 7, 0, "x", kept),
+            (zone + "gone.csv", "none", 1, datetime(2024, 3, 1), None, False)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        done = restore_landing_run(spark, spark.createDataFrame(rows, VERSIONS), datetime(2024, 3, 2),
+                                   version_folder(kept), back, f"{workdir}/run").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert {r.key[len(zone):]: (r.action, r.ok, r.bytes) for r in done} == {
+        "replaced.csv": ("restore", True, 3), "deleted.csv": ("restore", True, 4),
+        "same.csv": ("keep", True, 4), "later.csv": ("remove", True, None),
+        "gone.csv": ("keep", False, None)}
+    assert len(done) == 5 and next(r for r in done if r.key.endswith("gone.csv")).error
+    assert _bodies(back) == {zone + "replaced.csv": "old", zone + "deleted.csv": "lost",
+                             zone + "same.csv": "same"}
+
+
+def test_archive_stream_copies_versions_that_were_replaced_early(spark, workdir):
+    kept, store = f"{workdir}/versions", f"{workdir}/store"
+    key = "T/raw_data/e/a.csv"
+    rows = [_version(key, 1, 5, "first", kept), _version(key, 2, 5, "second", kept),
+            _version(key, 3, 5, "", kept, deleted=True)]
+    late = (key, "v2.5b", 5, datetime(2024, 3, 2, 5, 30), None, False)
+    with open(f"{kept}/{key}/v2.5b", "w") as f:
+        f.write("third")
+    spark.createDataFrame([*rows, late], VERSIONS).write.parquet(f"{workdir}/object_inventory.parquet")
+    out = archive_new_versions_stream(spark, workdir, store_root=store, open_version=version_folder(kept),
+                                      folders=(f"{workdir}/sink", f"{workdir}/ckpt"))
+    assert sorted(r.version_id for r in out.collect()) == ["v1.5", "v2.5", "v2.5b"]
+    done = spark.read.parquet(f"{workdir}/sink-outcomes").collect()
+    assert len(done) == 3 and all(r.ok for r in done)
+    assert _bodies(store) == {"T/historical_raw_data/2024_03_01_05/a.csv": "first",
+                              "T/historical_raw_data/2024_03_02_05/a.csv": "third"}
+
+
+def test_s3_versions_are_asked_for_by_id(monkeypatch):
+    asked = []
+
+    class Client:
+        def get_object(self, **what):
+            asked.append(what)
+            return {"Body": io.BytesIO(b"old")}
+
+    module = type(sys)("boto3")
+    module.client = lambda name, **options: Client()
+    monkeypatch.setitem(sys.modules, "boto3", module)
+    assert s3_versions("store")("a/b.csv", "v1").read() == b"old"
+    assert asked == [{"Bucket": "store", "Key": "a/b.csv", "VersionId": "v1"}]
