@@ -24,6 +24,10 @@ OUTCOME_SCHEMA = ("key string, dest_key string, action string, ok boolean, statu
                   "bytes bigint, error string")
 
 
+class UnsafeKey(ValueError):
+    """A key that would lead out of its root."""
+
+
 def safe_key(key: str) -> bool:
     """A relative key without ``..`` segments, so it stays inside its root."""
     return bool(key) and not key.startswith("/") and ".." not in key.split("/")
@@ -54,8 +58,8 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
     With ``open_version`` the bytes are those of each route's ``version_id``, which may
     have been replaced or deleted since.  The source stays in place.  Keys with a ``..``
     segment or a leading ``/`` are refused, so no copy leaves its root.  With
-    ``record_missing`` a source that no longer exists gives a failed outcome and never
-    stops the job.  Returns the outcomes; write them once before reading them, since
+    ``record_missing`` a refused key or a source that no longer exists gives a failed
+    outcome and never stops the job.  Returns the outcomes; write them once before reading them, since
     Spark may recompute a DataFrame.
     """
     if on_error not in ("raise", "stop", "continue"):
@@ -71,13 +75,13 @@ def copy_objects(routes: DataFrame, source_root: str, dest_root: str | None = No
             for key, dest, *version in batch.itertuples(index=False, name=None):
                 try:
                     if not (safe_key(key) and safe_key(dest)):
-                        raise ValueError("unsafe key: a '..' segment or an absolute path")
+                        raise UnsafeKey("unsafe key: a '..' segment or an absolute path")
                     source = (open_version(key, *version) if open_version else
                               sfs.open_input_stream(f"{sbase}/{key}", compression=None))
                     n = _copy_one(source, dfs, f"{dbase}/{dest}")
                     rows.append((key, dest, action, True, None, n, None))
                 except Exception as e:
-                    missing = record_missing and isinstance(e, FileNotFoundError)
+                    missing = record_missing and isinstance(e, (FileNotFoundError, UnsafeKey))
                     if on_error == "raise" and not missing:
                         raise RuntimeError(f"{action} of {key} to {dest} failed: {e}") from e
                     rows.append((key, dest, action, False, None, None, str(e)))

@@ -58,7 +58,7 @@ def archive_new_versions_stream(spark: SparkSession, root: str, store_root: str
                       .groupBy("dest_key").agg(F.max_by("version_id", order).alias("version_id")))
             for turn, how in enumerate(("left_anti", "left_semi")):
                 copy_objects(routes.join(newest, "version_id", how), store_root, action="archive",
-                             open_version=open_version).write.mode("overwrite").parquet(
+                             record_missing=True, open_version=open_version).write.mode("overwrite").parquet(
                     f"{sink}-outcomes/batch_id={batch_id}/turn={turn}")
         elif store_root is not None:
             live = current_objects(read_table(spark, root, "object_inventory"))
