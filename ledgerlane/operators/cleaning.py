@@ -41,18 +41,13 @@ ROW_POS = "_row_pos"
 ROW_ID = (ROW_FILE, ROW_POS)
 
 
-def with_row_identity(scan: DataFrame, parquet: bool = True) -> DataFrame:
-    """Add a stable identity to every row of a file scan.
+def with_row_identity(scan: DataFrame) -> DataFrame:
+    """Add a stable identity to every row of a Parquet scan: its file and index there.
 
-    Parquet exposes the row index within its file; for text formats the
-    file, its split offset and a monotonically increasing id stand in.  The
-    columns must be taken directly on the scan, before any shuffle.
+    The columns must be taken directly on the scan, before any shuffle.
     """
-    if parquet:
-        pos = F.col("_metadata.row_index")
-    else:
-        pos = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return scan.withColumn(ROW_FILE, F.col("_metadata.file_path")).withColumn(ROW_POS, pos)
+    return scan.withColumn(ROW_FILE, F.col("_metadata.file_path")).withColumn(
+        ROW_POS, F.col("_metadata.row_index"))
 
 
 def with_tenant(raw: DataFrame, source_col: str = "source_file") -> DataFrame:

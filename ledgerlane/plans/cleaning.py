@@ -222,7 +222,8 @@ def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root
     logged as a warning and never fail the job.  ``amount_mode`` ``decimal``
     writes exact decimal(18,2) amounts instead of 32-bit floats.
     """
-    src = C.with_row_identity(catalog.read_table(spark, catalog_db, table), parquet=False)
+    src = catalog.read_placed(spark, catalog_db, table).withColumnsRenamed(
+        {"row_file": C.ROW_FILE, "row_pos": C.ROW_POS})
     # The file's key as written: Spark reports paths URL-encoded.
     src = src.withColumn("_key", F.url_decode(
         F.replace(F.col(C.ROW_FILE), F.lit("+"), F.lit("%2B"))))

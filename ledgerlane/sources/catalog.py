@@ -2,7 +2,9 @@
 
 Each tenant's staged folder ``{tenant}/data_catalog/{table}/`` becomes the
 external table ``{catalog_db}.{table}``; files in one folder are one table
-(their union).  The cleaning job reads a table by database and name.
+(their union).  The cleaning job reads a table by database and name.  Where
+values hold line breaks, Spark's own reader gives each file to one task;
+:func:`read_table` splits large ones all the same.
 """
 
 from __future__ import annotations
@@ -13,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.sources.csv_dialect import DIALECT
+from ledgerlane.sources.records import read_records
+
+# Files of tables whose values span lines are split when one is larger than this.
+WHOLE_FILE_BYTES = 256 << 20
+LOCATION = "ledgerlane.spans_lines_at"
 
 
 def quote_ident(name: str) -> str:
@@ -37,8 +44,8 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
     With ``columns`` every column is declared as text (ids keep their
     leading zeros); otherwise the schema is inferred from the files.
 
-    With ``multiline`` values may hold line breaks, and every file is read by one
-    task; without, large files are split.  By default the files decide, so register
+    With ``multiline`` values may hold line breaks, and SQL on the table reads every file
+    in one task; without, large files are split.  By default the files decide, so register
     the table again when new ones were staged.
     """
     if not spark.catalog.databaseExists(database):
@@ -56,10 +63,33 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
         cols = "(" + ", ".join(f"{quote_ident(c)} STRING" for c in columns) + ")"
     options = ", ".join(f"{quote_ident(k)} '{str(v).replace(chr(39), chr(92) + chr(39))}'"
                         for k, v in opts.items())
-    spark.sql(f"CREATE TABLE {name} {cols} USING csv OPTIONS ({options})")
+    place = location.replace("\\", "\\\\").replace("'", "\\'") if multiline else ""
+    spark.sql(f"CREATE TABLE {name} {cols} USING csv OPTIONS ({options}) "
+              f"TBLPROPERTIES ('{LOCATION}' = '{place}')")
     return f"{database}.{table}"
 
 
-def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, database: str, table: str,
+               whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Read a whole catalog table by database and name."""
-    return spark.table(f"{quote_ident(database)}.{quote_ident(table)}")
+    rows = read_placed(spark, database, table, whole_file_bytes)
+    return rows.drop("row_file", "row_pos")
+
+
+def read_placed(spark: SparkSession, database: str, table: str,
+                whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Read a catalog table with the place of each row.
+
+    ``row_file`` is the path as Spark reports it, and ``row_pos`` orders the rows of a file.
+    """
+    name = f"{quote_ident(database)}.{quote_ident(table)}"
+    rows = spark.table(name)
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    location = properties.get(LOCATION)
+    if location:
+        files = spark.read.format("binaryFile").load(location)
+        if (files.agg(F.max("length")).first()[0] or 0) > whole_file_bytes:
+            return read_records(spark, location, rows.schema)
+    return rows.select("*", F.col("_metadata.file_path").alias("row_file"), F.struct(
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos")).alias("row_pos"))
