@@ -8,16 +8,19 @@ tenant (``source_file`` = ``{tenant}/data_catalog/{table}/{file}``,
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.functions import amounts as A
 from ledgerlane.functions import keys as K
 from ledgerlane.operators import cleaning as C
 from ledgerlane.plans import DEFAULT_RUN_TS
-from ledgerlane.session import bounded_broadcast, checkpoint_root, side_by_side
+from ledgerlane.session import bounded_broadcast, checkpoint_root, scratch_path, store
 from ledgerlane.sources import catalog
 from ledgerlane.sources.tables import read_table
 
@@ -148,47 +151,62 @@ def latest_snapshot_clean(spark: SparkSession, root: str, run_ts: datetime = DEF
     if output_root is not None:
         checkpoint_root(spark)
         clean = clean.checkpoint()
-
-        def replace(row: Row) -> None:
-            rows = clean.where(F.col("client_id_fk") == row.tenant).select(*C.CLEAN_COLUMNS)
-            path = write_clean(rows, output_root, row.tenant)
-            if rows.isEmpty():
-                empty_clean(rows, path, row.tenant)
-
-        side_by_side(replace, raw.select("tenant").distinct().collect())
+        kept = {r[0] for r in clean.select("client_id_fk").distinct().collect()}
+        every = {r.tenant for r in raw.select("tenant").distinct().collect()}
+        write_clean(clean.select(*C.CLEAN_COLUMNS), output_root, kept, every - kept)
     return clean
 
 
 # ---------------------------------------------------------------------------
-# The cleaning job proper: catalog table in, Parquet out, for one tenant.
+# The cleaning job proper: catalog tables in, Parquet out, all tenants in one run.
 
 def clean_output_path(output_root: str, tenant: str) -> str:
     """``{output_root}/clean_data/{lower tenant}``; case twins share it."""
     return f"{output_root.rstrip('/')}/{K.CLEAN_ZONE}/{tenant.lower()}"
 
 
-def write_clean(clean: DataFrame, output_root: str, tenant: str,
-                extra_partitions: tuple[str, ...] = ()) -> str:
-    """Replace ``tenant``'s clean output, leaving its case twins' output alone.
-
-    Inside the shared lower-cased folder every exact tenant owns the
-    sub-folder ``tenant=<tenant>`` (the files keep every clean column).
-    Dynamic partition overwrite replaces only the partitions this run writes
-    and commits them at job end, so a rerun replaces instead of appending.
-    """
-    path = clean_output_path(output_root, tenant)
-    (clean.withColumn("tenant", F.col("client_id_fk"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("tenant", *extra_partitions).parquet(path))
-    return path
+def write_clean(clean: DataFrame, output_root: str, tenants: Iterable[str],
+                emptied: Iterable[str] = (), batch_id: int | None = None) -> None:
+    """Replace the clean output of all ``tenants`` in one Spark job.
 
+    Every exact tenant owns the sub-folder ``tenant=<tenant>`` of its lower-cased folder,
+    so case twins leave each other alone; the files keep every clean column.  With
+    ``batch_id`` only that batch's folder inside it is replaced, which appends new batches.
 
-def empty_clean(clean: DataFrame, path: str, tenant: str) -> None:
-    """Empty ``tenant``'s output: a write without rows replaces no partition by itself."""
+    The rows go to a partitioned table made for the write, whose partitions lie in those
+    folders.  Spark moves new files into place, and old ones away, when the job commits, so
+    a job that fails or is killed before leaves the earlier output.  ``emptied`` names
+    tenants without rows; a write replaces no partition that gets none.
+    """
     spark = clean.sparkSession
-    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    (spark.createDataFrame([], clean.schema).write.mode("overwrite")
-     .parquet(f"{path}/tenant={escape.escapePathName(tenant)}"))
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+
+    def text(value: str) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    def folder(tenant: str) -> str:
+        own = f"{clean_output_path(output_root, tenant)}/tenant={escape(tenant)}"
+        return own if batch_id is None else f"{own}/batch={batch_id}"
+
+    for tenant in emptied:
+        spark.createDataFrame([], clean.schema).write.mode("overwrite").parquet(folder(tenant))
+    places = " ".join(f"PARTITION (tenant = {text(t)}) LOCATION {text(folder(t))}"
+                      for t in sorted(tenants))
+    if not places:
+        return
+    table = f"clean_write_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in clean.schema.fields)
+    spark.sql(f"CREATE TABLE {table} ({columns}, tenant string) USING parquet "
+              f"OPTIONS (path {text(scratch_path(spark, 'clean-write'))}, "
+              "partitionOverwriteMode 'dynamic') PARTITIONED BY (tenant)")
+    try:
+        spark.sql(f"ALTER TABLE {table} ADD {places}")
+        # Small tenants share a task and a large one is split over several.
+        (clean.withColumn("tenant", F.col("client_id_fk")).hint("rebalance", "tenant")
+         .write.insertInto(table, overwrite=True))
+    finally:
+        # The table is external: only its entry in the catalog goes.
+        spark.sql(f"DROP TABLE {table}")
 
 
 def read_clean_folder(spark: SparkSession, path: str, schema: str = C.CLEAN_SCHEMA) -> DataFrame:
@@ -211,51 +229,66 @@ def read_clean(spark: SparkSession, output_root: str, tenant: str,
 
 
 def run_clean_job(spark: SparkSession, tenant: str, catalog_db: str, output_root: str,
-                  run_ts: datetime, table: str = CATALOG_TABLE,
-                  drop_first_row: bool = True, amount_mode: str = "float") -> dict:
-    """Clean one tenant's catalog table and write it as Parquet.
-
-    The table is read with every column as text.  When several tenants share
-    the catalog database (case twins), only rows from files staged under
-    this tenant's own folder are taken.  Row counts are observed during the
-    write, so the data-quality report costs no extra pass; dropped rows are
-    logged as a warning and never fail the job.  ``amount_mode`` ``decimal``
-    writes exact decimal(18,2) amounts instead of 32-bit floats.
+                  run_ts: datetime, **options) -> dict:
+    """Clean one tenant's catalog table; see :func:`run_clean_jobs`."""
+    return run_clean_jobs(spark, {tenant: catalog_db}, output_root, run_ts, **options)[0]
+
+
+def run_clean_jobs(spark: SparkSession, catalog_dbs: Mapping[str, str], output_root: str,
+                   run_ts: datetime, table: str = CATALOG_TABLE, drop_first_row: bool = True,
+                   amount_mode: str = "float") -> list[dict]:
+    """Clean the catalog table of every tenant and write all of them as Parquet.
+
+    ``catalog_dbs`` names each tenant's database.  The number of Spark jobs does not depend
+    on the number of tenants.  Tables are read with every column as text.  When several
+    tenants share a database (case twins), only rows from files staged under a tenant's own
+    folder are its own.  The parsed rows are written once; the output and the report per
+    tenant both come from there.  Dropped rows are logged as a warning and never fail the
+    job.  ``amount_mode`` ``decimal`` writes exact decimal(18,2) amounts instead of 32-bit
+    floats.
     """
-    src = catalog.read_placed(spark, catalog_db, table).withColumnsRenamed(
-        {"row_file": C.ROW_FILE, "row_pos": C.ROW_POS})
-    # The file's key as written: Spark reports paths URL-encoded.
-    src = src.withColumn("_key", F.url_decode(
-        F.replace(F.col(C.ROW_FILE), F.lit("+"), F.lit("%2B"))))
     zone = f"/{K.CATALOG_ZONE}/"
-    src = (src.where(F.col("_key").contains(f"/{tenant}{zone}") | ~F.col("_key").contains(zone))
-           .withColumn("tenant", F.lit(tenant)))
+
+    def rows_of(tenant: str, catalog_db: str) -> DataFrame:
+        src = catalog.read_placed(spark, catalog_db, table).withColumnsRenamed(
+            {"row_file": C.ROW_FILE, "row_pos": C.ROW_POS})
+        # The file's key as written: Spark reports paths URL-encoded.
+        key = F.url_decode(F.replace(F.col(C.ROW_FILE), F.lit("+"), F.lit("%2B")))
+        return (src.select(C.ORDER_ID, *C.AMOUNT_COLUMNS, *C.ROW_ID, key.alias("_key"),
+                           F.lit(tenant).alias("tenant"))
+                .where(F.col("_key").contains(f"/{tenant}{zone}") | ~F.col("_key").contains(zone)))
+
+    if not catalog_dbs:
+        return []
+    src = reduce(DataFrame.unionByName, (rows_of(*item) for item in catalog_dbs.items()))
     if drop_first_row:
-        src = C.drop_first_row(src, ["tenant"], ["_key", C.ROW_POS], identity=C.ROW_ID,
-                               method="single")
-    value = (A.parse_amount if amount_mode == "float" else A.parse_amount_decimal)(C.VALUE_RAW)
-    raw = F.col(C.VALUE_RAW)
-    positive = A.is_positive_amount(value)
-    obs = Observation(f"dq_{tenant}")
-    observed = src.observe(
-        obs,
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(positive).alias("kept"),
-        F.count_if(raw.isNull()).alias("missing"),
-        F.count_if(raw.isNotNull() & value.isNull()).alias("unparseable"),
-        F.count_if(value.isNotNull() & ~positive).alias("non_positive"))
-    clean = C.clean_rows(observed, run_ts, amount_mode=amount_mode).select(*C.CLEAN_COLUMNS)
-    path = write_clean(clean, output_root, tenant)
-    m = obs.get
-    if not m["kept"]:
-        empty_clean(clean, path, tenant)
-    report = {"tenant": tenant, "path": path, **m,
-              "dropped": m["missing"] + m["unparseable"] + m["non_positive"]}
-    if report["dropped"] > 0:
-        log.warning("tenant %s: dropped %d of %d rows (missing %d, unparseable %d, "
-                    "non-positive %d)", tenant, report["dropped"], report["input_rows"],
-                    report["missing"], report["unparseable"], report["non_positive"])
-    return report
+        src = C.drop_first_row(src, ["tenant"], ["_key", C.ROW_POS],
+                               identity=("tenant", *C.ROW_ID), method="single")
+    value = F.col("VALORE_ORDINE")
+    reason = (F.when(A.is_positive_amount(value), "kept")
+              .when(F.col(C.VALUE_RAW).isNull(), "missing")
+              .when(value.isNull(), "unparseable").otherwise("non_positive"))
+    parsed = store(C.parsed_amounts(src, amount_mode).select(
+        F.col(C.ORDER_ID).cast("string").alias("IDCOMMESSA"), "VALORE_ORDINE",
+        "TOTALE_PREVENTIVO_COMMERCIALE", F.col("tenant").alias("client_id_fk"),
+        F.lit(K.date_label(run_ts)).alias("processed_date"), reason.alias("reason")), "parsed")
+    counts = {(r[0], r[1]): r[2] for r in
+              parsed.groupBy("client_id_fk", "reason").count().collect()}
+    reports = []
+    for tenant in catalog_dbs:
+        n = {c: counts.get((tenant, c), 0)
+             for c in ("kept", "missing", "unparseable", "non_positive")}
+        total = sum(n.values())
+        reports.append({"tenant": tenant, "path": clean_output_path(output_root, tenant),
+                        "input_rows": total, **n, "dropped": total - n["kept"]})
+        if total > n["kept"]:
+            log.warning("tenant %s: dropped %d of %d rows (missing %d, unparseable %d, "
+                        "non-positive %d)", tenant, total - n["kept"], total, n["missing"],
+                        n["unparseable"], n["non_positive"])
+    write_clean(parsed.where("reason = 'kept'").drop("reason"), output_root,
+                [r["tenant"] for r in reports if r["kept"]],
+                [r["tenant"] for r in reports if not r["kept"]])
+    return reports
 
 
 # ---------------------------------------------------------------------------

@@ -26,19 +26,21 @@ def quote_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def spans_lines(spark: SparkSession, location: str) -> bool:
-    """Whether any value in the files holds a line break.
+def spans_lines(spark: SparkSession, location: str) -> int:
+    """Size of the largest file in which a value holds a line break, 0 if none does.
 
     Quotes come in pairs, so the line on which such a value starts has an odd number.
     """
     lines = spark.read.option("lineSep", DIALECT["lineSep"]).text(location)
     quotes = F.length("value") - F.length(F.replace("value", F.lit(DIALECT["quote"]), F.lit("")))
-    return bool(lines.agg(F.max(quotes % 2 == 1)).first()[0])
+    size = F.when(quotes % 2 == 1, F.col("_metadata.file_size"))
+    return lines.agg(F.max(size)).first()[0] or 0
 
 
 def register_table(spark: SparkSession, database: str, table: str, location: str,
                    columns: Sequence[str] | None = None, infer: bool = True,
-                   multiline: bool | None = None) -> str:
+                   multiline: bool | None = None,
+                   whole_file_bytes: int = WHOLE_FILE_BYTES) -> str:
     """Create or replace the CSV table ``database.table`` over ``location``.
 
     With ``columns`` every column is declared as text (ids keep their
@@ -52,8 +54,8 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
     name = f"{quote_ident(database)}.{quote_ident(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if multiline is None:
-        multiline = spans_lines(spark, location)
+    largest = spans_lines(spark, location) if multiline in (None, True) else 0
+    multiline = largest > 0 if multiline is None else multiline
     opts = dict(DIALECT)
     opts.update({"header": "true", "multiLine": str(multiline).lower(), "path": location})
     if columns is None:
@@ -63,21 +65,19 @@ def register_table(spark: SparkSession, database: str, table: str, location: str
         cols = "(" + ", ".join(f"{quote_ident(c)} STRING" for c in columns) + ")"
     options = ", ".join(f"{quote_ident(k)} '{str(v).replace(chr(39), chr(92) + chr(39))}'"
                         for k, v in opts.items())
-    place = location.replace("\\", "\\\\").replace("'", "\\'") if multiline else ""
+    place = location.replace("\\", "\\\\").replace("'", "\\'")
+    place = place if largest > whole_file_bytes else ""
     spark.sql(f"CREATE TABLE {name} {cols} USING csv OPTIONS ({options}) "
               f"TBLPROPERTIES ('{LOCATION}' = '{place}')")
     return f"{database}.{table}"
 
 
-def read_table(spark: SparkSession, database: str, table: str,
-               whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a whole catalog table by database and name."""
-    rows = read_placed(spark, database, table, whole_file_bytes)
-    return rows.drop("row_file", "row_pos")
+    return read_placed(spark, database, table).drop("row_file", "row_pos")
 
 
-def read_placed(spark: SparkSession, database: str, table: str,
-                whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_placed(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read a catalog table with the place of each row.
 
     ``row_file`` is the path as Spark reports it, and ``row_pos`` orders the rows of a file.
@@ -85,11 +85,8 @@ def read_placed(spark: SparkSession, database: str, table: str,
     name = f"{quote_ident(database)}.{quote_ident(table)}"
     rows = spark.table(name)
     properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    location = properties.get(LOCATION)
-    if location:
-        files = spark.read.format("binaryFile").load(location)
-        if (files.agg(F.max("length")).first()[0] or 0) > whole_file_bytes:
-            return read_records(spark, location, rows.schema)
+    if properties.get(LOCATION):
+        return read_records(spark, properties[LOCATION], rows.schema)
     return rows.select("*", F.col("_metadata.file_path").alias("row_file"), F.struct(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos")).alias("row_pos"))

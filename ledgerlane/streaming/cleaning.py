@@ -19,7 +19,7 @@ from ledgerlane.functions import keys as K
 from ledgerlane.operators import cleaning as C
 from ledgerlane.plans import DEFAULT_RUN_TS
 from ledgerlane.plans.cleaning import RAW_TABLE, parse_sql, write_clean
-from ledgerlane.session import scratch_path, side_by_side
+from ledgerlane.session import scratch_path, store
 from ledgerlane.streaming.runner import read_sink, read_stream, sink_batches
 
 INCREMENTAL_SCHEMA = ("source_file string, IDCOMMESSA string, VALORE_ORDINE float, "
@@ -39,17 +39,13 @@ def write_incremental(clean: DataFrame, output_root: str, batch_id: int) -> None
     """Append a micro-batch to each tenant's clean folder.
 
     Rows go to ``{output_root}/clean_data/{lower tenant}/tenant=<tenant>/batch=<id>``,
-    the batch job's layout plus a folder per micro-batch; with dynamic
-    partition overwrite a replayed micro-batch replaces only its own folders.
-    The tenants of a micro-batch (a bounded list) are written side by side from
-    rows kept for the purpose.
+    the batch job's layout plus a folder per micro-batch, so a replayed micro-batch
+    replaces only its own folders.  All tenants are written in one job, from rows stored
+    once.
     """
-    clean = clean.persist()
+    clean = store(clean, "clean-batch")
     tenants = [r[0] for r in clean.select("client_id_fk").distinct().collect()]
-    side_by_side(lambda tenant: write_clean(
-        clean.where(F.col("client_id_fk") == tenant).withColumn("batch", F.lit(batch_id)),
-        output_root, tenant, extra_partitions=("batch",)), tenants)
-    clean.unpersist()
+    write_clean(clean, output_root, tenants, batch_id=batch_id)
 
 
 def incremental_clean_load(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS,

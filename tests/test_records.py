@@ -66,8 +66,12 @@ def test_typed_columns_and_no_rows(spark, workdir):
 def test_large_files_of_a_catalog_table_are_split(spark, workdir, small_splits):
     """A table named by the test; the files are small, so the limit is lowered instead."""
     _files(workdir)
-    catalog.register_table(spark, "db_records", "notes", workdir, columns=COLUMNS.names)
-    whole, split = (catalog.read_table(spark, "db_records", "notes", limit) for limit in (1 << 30, 1))
+    tables = []
+    for name, limit in (("whole", 1 << 30), ("split", 1)):
+        catalog.register_table(spark, "db_records", name, workdir, columns=COLUMNS.names,
+                               whole_file_bytes=limit)
+        tables.append(catalog.read_table(spark, "db_records", name))
+    whole, split = tables
     assert whole.columns == split.columns == COLUMNS.names
     assert whole.inputFiles() != split.inputFiles()
     assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()

@@ -4,6 +4,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlane.operators import cleaning as C
 from ledgerlane.plans import cleaning as J
@@ -70,11 +71,36 @@ def test_clean_job_writes_replaces_and_keeps_twins_apart(spark, staged, workdir)
     assert again() == [repr(r) for r in first]
 
 
+def test_all_tenants_are_written_in_one_job_that_keeps_the_old_output_if_it_fails(spark, workdir):
+    """Tenant names made up for the test: case twins, quotes, spaces and percent signs."""
+    names = ["Acme", "acme", "O'Neil & Co", "100% è", *(f"T{i}" for i in range(40))]
+    rows = spark.createDataFrame([(str(i), 1.5, None, t, "2024-03-05") for t in names for i in range(2)],
+                                 C.CLEAN_SCHEMA)
+    counts = []
+    for tenants in (names[:4], names):
+        group = f"write-{len(tenants)}"
+        spark.sparkContext.setJobGroup(group, group)
+        J.write_clean(rows.where(F.col("client_id_fk").isin(tenants)), workdir, tenants)
+        counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert counts[0] == counts[1]
+    J.write_clean(rows.where("client_id_fk = 'Acme' AND IDCOMMESSA = '1'"), workdir, ["Acme"], ["T1"])
+    broken = rows.withColumn("IDCOMMESSA", F.when(F.col("client_id_fk") == "T9", F.raise_error(
+        F.lit("made up for the test")).cast("string")).otherwise("new"))
+    with pytest.raises(Exception, match="made up"):
+        J.write_clean(broken, workdir, names)
+    kept = {t: sorted(r.IDCOMMESSA for r in J.read_clean(spark, workdir, t).collect())
+            for t in names[:6]}
+    assert kept == {t: ["0", "1"] for t in names[:5]} | {"Acme": ["1"], "T1": []}
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("clean_write")]
+
+
 def test_tables_are_split_unless_a_value_spans_lines(spark, workdir):
     _write(workdir, "plain/a.csv", 'id;note\n1;"says ""hi"""\n2;b\n')
     _write(workdir, "broken/a.csv", 'id;note\n1;"two\nlines"\n2;b\n')
     for name, note in (("plain", 'says "hi"'), ("broken", "two\nlines")):
-        assert catalog.spans_lines(spark, f"{workdir}/{name}") == (name == "broken")
+        assert catalog.spans_lines(spark, f"{workdir}/{name}") == (
+            (name == "broken") and os.path.getsize(f"{workdir}/{name}/a.csv"))
         catalog.register_table(spark, "db_lines", name, f"{workdir}/{name}")
         got = catalog.read_table(spark, "db_lines", name).orderBy("id").collect()
         assert [tuple(r) for r in got] == [(1, note), (2, "b")]
