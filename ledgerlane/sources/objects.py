@@ -93,10 +93,10 @@ def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str] = ("",)
                     for info in f.get_file_info(pafs.FileSelector(start, allow_not_found=True)):
                         rel = info.path[len(base) + 1:]
                         if info.type == pafs.FileType.Directory:
-                            rows.append((rel + "/", 0, info.mtime, False))
+                            rows.append((rel + "/", 0, info.mtime_ns, False))
                             left.append(rel + "/")
                         elif info.type == pafs.FileType.File:
-                            rows.append((rel, info.size, info.mtime, False))
+                            rows.append((rel, info.size, info.mtime_ns, False))
                     seen += len(rows)
                     yield frame(rows)
             yield frame([(folder, 0, None, True) for folder in left])
@@ -104,7 +104,7 @@ def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str] = ("",)
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
         out = pd.DataFrame(rows, columns=["key", "size", "modified", "unlisted"])
-        out["modified"] = pd.to_datetime(out["modified"], utc=True).dt.tz_localize(None)
+        out["modified"] = pd.to_datetime(out["modified"].astype("Int64") // 1000, unit="us")
         return out
 
     path = scratch_path(spark, "listing")
