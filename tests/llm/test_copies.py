@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from ledgerlane.llm import exact_copies
 from ledgerlane.llm.exact_copies import drop_copies, mark_copies
 from ledgerlane.llm.near_copies import drop_near_copies, link_near_copies
 
@@ -48,6 +49,21 @@ def test_exact_copies_match_brute_force(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, w in want.items() if w[2])
 
 
+def test_more_rows_than_one_filter_holds_are_split(docs, monkeypatch):
+    _, df = docs
+    whole = [sorted(map(str, run(df).collect())) for run in (mark_copies, drop_copies)]
+    monkeypatch.setattr(exact_copies, "PART_BITS", 1 << 8)
+    monkeypatch.setattr(exact_copies, "LARGE_GROUP", 2)
+    assert [sorted(map(str, run(df).collect())) for run in (mark_copies, drop_copies)] == whole
+
+
+def test_filters_stay_sparse_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "PART_BITS", 1 << 16)
+    for rows in (4_000, 40_000):
+        keys = spark.range(rows).selectExpr("sha2(string(id), 256) AS sha")
+        assert exact_copies.find_suspects(keys, "sha", rows).where("_suspect").count() < 0.03 * rows
+
+
 def test_repeated_rows_and_missing_ids_keep_one_copy(spark):
     df = spark.createDataFrame([(1, "a b", "x")] * 3 + [(None, "ab", "y"), (None, None, "z")], SCHEMA)
     assert sorted(r.text or "" for r in drop_copies(df).collect()) == ["", "a b"]
