@@ -2,8 +2,8 @@
 
 Texts repeat their words, so a column is first cut into the tokenizer's word
 pieces with numpy, and each distinct piece is encoded once.  The cut follows the
-pattern below for texts of common scripts without apostrophes; all other texts go
-through the tokenizer's own pattern, with the same ids.
+pattern below for texts of common scripts without apostrophes; all other texts, and
+those that spell out the end-of-text token, go through the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgerlane.llm.words import WordHasher, text_bytes
 
 # How this vocabulary splits a text before it merges bytes.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
+# The one token that a text may spell out; its id follows those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 COMMON_CHARS = 0x3000
 CACHED_PIECES = 300_000
 
@@ -35,9 +38,9 @@ class TokenEncoder:
     def __init__(self, ranks: bytes) -> None:
         import regex
         import tiktoken
-        pairs = (line.split() for line in ranks.splitlines() if line)
+        pairs = [line.split() for line in ranks.splitlines() if line]
         self.encoding = tiktoken.Encoding(
-            "byte-bpe", pat_str=PATTERN, special_tokens={},
+            "byte-bpe", pat_str=PATTERN, special_tokens={END_OF_TEXT: len(pairs)},
             mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
         self.hasher = WordHasher(fold_case=False)
         self.kind = np.full(COMMON_CHARS, 3, np.uint8)
@@ -73,6 +76,8 @@ class TokenEncoder:
         char_bounds = np.searchsorted(at_byte, bounds)
         odd = np.concatenate([[0], np.cumsum((codes >= COMMON_CHARS) | (codes == 39))])
         own_way = odd[char_bounds[1:]] > odd[char_bounds[:-1]]
+        own_way |= pc.fill_null(pc.match_substring(column, END_OF_TEXT), False).to_numpy(
+            zero_copy_only=False)
         ends = np.zeros(len(codes), bool)
         ends[char_bounds[1:][np.diff(char_bounds) > 0] - 1] = True
         starts = at_byte[self._cut(np.minimum(codes, COMMON_CHARS - 1), ends)]
@@ -101,7 +106,7 @@ class TokenEncoder:
             parts = np.split(out, np.cumsum(counts)[:-1])
             for i in np.flatnonzero(own_way):
                 text = raw[bounds[i]:bounds[i + 1]].decode("utf-8")
-                parts[i] = np.array(self.encoding.encode_ordinary(text), np.uint32)
+                parts[i] = np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
                 counts[i] = len(parts[i])
             out = np.concatenate(parts)
         return out, np.concatenate([[0], np.cumsum(counts)])

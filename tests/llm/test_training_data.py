@@ -54,9 +54,8 @@ def test_patterns_hold_every_piece_once():
 def test_packed_pieces_give_back_the_tokenizers_ids(spark, room):
     from tokenizers import Tokenizer
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     texts = [None, "", " ", "a  b\n\n c ", "it's  they'll\t'quoted'", "naïve été 12.5% ¿ñ?", "x  y",
-             "日本語 text 🙂 end", "<|endoftext|>", "\r\n\r\n", "word " * 5000, "tab\t\tend  "]
+             "日本語 text 🙂 end", "<|endoftext|>", "one <|endoftext|> two<|endoftext|>", "\r\n\r\n", "word " * 5000, "tab\t\tend  "]
     rows = [(i, t, "s", "x") for i, t in enumerate(texts)] * 2
     got = pack_documents(spark.createDataFrame(rows, DOCS), ranks_path(), room=room).collect()
     places, ids = {}, {}
