@@ -59,12 +59,12 @@ def build_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Nearest:
-    """The k nearest candidates found so far for each query of a block."""
+    """The k nearest vectors found so far for each query of a block, itself included."""
 
-    def __init__(self, queries: np.ndarray, ids: np.ndarray, k: int) -> None:
-        self.queries, self.ids, self.k = queries, ids, k
-        self.far = np.full((len(ids), k), np.inf)
-        self.near = np.full((len(ids), k), np.iinfo(np.int64).max)
+    def __init__(self, queries: np.ndarray, k: int) -> None:
+        self.queries, self.k = queries, k
+        self.far = np.full((len(queries), k), np.inf)
+        self.near = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def offer(self, rows: np.ndarray, points: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Offer points to some queries; returns all the distances."""
@@ -73,8 +73,7 @@ class Nearest:
         for a in range(0, len(rows), step):
             gap = self.queries[rows[a:a + step], None, :] - points[None]
             out[a:a + step] = np.sqrt(np.einsum("qpd,qpd->qp", gap, gap))
-        own = ids[None] == self.ids[rows, None]
-        far = np.concatenate([self.far[rows], np.where(own, np.inf, out)], axis=1)
+        far = np.concatenate([self.far[rows], out], axis=1)
         near = np.concatenate([self.near[rows], np.broadcast_to(ids, out.shape)], axis=1)
         best = np.lexsort((near, far), axis=1)[:, :self.k]
         self.far[rows] = np.take_along_axis(far, best, axis=1)
@@ -99,7 +98,7 @@ class Nearest:
             visit(middle, b, rows[inside & open_])
             visit(a + 1, middle, rows[~inside & open_])
 
-        visit(0, len(ids), np.arange(len(self.ids)))
+        visit(0, len(ids), np.arange(len(self.queries)))
 
 
 def build_index(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -126,8 +125,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reac
     """Return each query's ``k`` nearest vectors by Euclidean distance.
 
     Columns: ``query_id``, ``rank`` (from 1), the id column and ``score`` (the
-    distance in double precision).  Ties go to the smaller id, and a vector is
-    never its own neighbour.  Null, zero, incomplete and non-finite vectors take
+    distance in double precision).  Ties go to the smaller id, and a row is never
+    its own neighbour.  Rows that share an id are separate: each can be a neighbour
+    of the others, and each query row gets an answer of its own.  Null, zero, incomplete and non-finite vectors take
     no part on either side; with fewer than ``k`` candidates all are returned.
     """
     spark = vectors.sparkSession
@@ -136,7 +136,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reac
         F.col(id_col).cast("long").alias("id"),
         F.col(vector_col).cast("array<double>").alias("vector"))
     blocks = -(-asked.count() // QUERY_BLOCK)
-    schema = "query_id long, id long, score double"
+    schema = "query long, query_id long, id long, score double"
     found = spark.createDataFrame([], schema)
     for i in range(blocks):
         # A block holds about QUERY_BLOCK queries, whatever their total.
@@ -147,10 +147,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reac
         for at, row in enumerate(rows):
             by_size.setdefault(len(row), []).append(at)
         block = spark.sparkContext.broadcast(
-            {size: (np.array([rows[at] for at in ats]), ids[ats]) for size, ats in by_size.items()})
+            {size: (np.array([rows[at] for at in ats]), ids[ats], np.array(ats) + (i << 32))
+             for size, ats in by_size.items()})
 
         def search(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
-            best = {size: Nearest(*asked, k) for size, asked in block.value.items()}
+            # One more than asked for, since a query also finds itself.
+            best = {size: Nearest(points, k + 1) for size, (points, *_) in block.value.items()}
             for batch in batches:
                 for size, own, points, radius in zip(*(batch.column(c).to_pylist() for c in (
                         "size", "ids", "points", "radius"))):
@@ -158,16 +160,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, reac
                         own = np.frombuffer(own, np.int64)
                         best[size].search(np.frombuffer(points).reshape(len(own), size), own,
                                           np.frombuffer(radius), reach)
-            for one in best.values():
+            for size, one in best.items():
                 full = np.isfinite(one.far)
+                _, own, number = block.value[size]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.broadcast_to(one.ids[:, None], full.shape)[full]),
-                     pa.array(one.near[full]), pa.array(one.far[full])],
-                    names=["query_id", "id", "score"])
+                    [pa.array(np.broadcast_to(x[:, None], full.shape)[full]) for x in (number, own)]
+                    + [pa.array(one.near[full]), pa.array(one.far[full])],
+                    names=["query", "query_id", "id", "score"])
 
         found = found.union(trees.mapInArrow(search, schema))
-    order = Window.partitionBy("query_id").orderBy("score", "id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    order = Window.partitionBy("query").orderBy("score", "id")
+    itself = (F.col("id") == F.col("query_id")) & (F.col("score") == 0)
+    selves = F.sum(itself.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (found.withColumn("_selves", selves)
+            .withColumn("rank", F.row_number().over(order) - F.least("_selves", F.lit(1)))
+            .where((F.col("rank") <= k) & ~(itself & (F.col("_selves") == 1)))
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
 
 
