@@ -1,13 +1,18 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Five small automata read the same clause: insult, threat, target, negation and
-reported speech.  Composed, they form one automaton whose final state says what the
-clause does, for example "insults someone" or "reports an insult".  A text is scored
-by its matched clauses, never by a single word outside them.
-
-Labelled texts supply two things: the insults that the starting lexicon lacks, and
-the weight of every final state, which is how often texts with only such clauses are
-toxic.  A text's score is that of its strongest clause, so a long text that often
+Four small automata read the same clause: one finds insults and whom they are aimed at,
+one threats and their victims, one negation and one reported speech.  Composed, they
+form one automaton whose final state says what the clause does, for example "insults
+someone" or "reports a threat".
+
+No word is toxic alone.  An insult counts when it is said of somebody ("you are a
+clown", not "the circus has a clown") or when several are hurled together, a threat
+when a victim follows it.  A negation or a reporting verb changes only what stands near
+it, and a comma ends a negation.
+
+Labelled texts supply two things: the insults that the starting lexicon lacks, and the
+weight of everything a clause can do, which is how often texts with only such clauses
+are toxic.  A text's score is that of its strongest clause, so a long text that often
 reports insults scores no higher than a short one that does it once.
 """
 
@@ -30,7 +35,11 @@ from ledgerlane.sources.tables import read_table
 
 # Labelled texts that training reads at most.
 TRAINING_ROWS = 30_000
-BREAK, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+# Words between two words of the grammar that still belong together.
+REACH = 4
+# Words within which insults that are aimed at nobody add up to abuse.
+HURLED_WORDS = 200
+BREAK, PAUSE, FAR, INSULT, THREAT, TARGET, VICTIM, NEGATION, REPORT = SYMBOLS = range(9)
 
 # Starting lexicon in English, French, German and Spanish.
 LEXICON = {
@@ -38,20 +47,33 @@ LEXICON = {
             "crétin imbécile abruti connard dummkopf trottel vollidiot abschaum "
             "idiota imbécil estúpido estúpida escoria",
     THREAT: "kill hurt destroy stab shoot tuer frapper töten schlagen matar golpear",
-    TARGET: "you your he she they him her them tu toi vous ils elles du dich dir ihr "
+    TARGET: "you he she they him her them tu toi vous ils elles du ihr "
             "tú usted ustedes ellos ellas",
-    NEGATION: "not never no isn aren without jamais aucun nicht kein keine nie nunca jamás",
+    # Forms that stand before the verb as well.
+    VICTIM: "te dich dir euch",
+    NEGATION: "not never no isn aren don doesn won without jamais aucun pas nicht kein keine nie nunca jamás",
     REPORT: "said says called wrote quoted claimed reported dit écrit appelé sagte schrieb nannte "
             "dijo escribió llamó",
 }
+# After these words an insult only names a thing: "the trash".
+DEFINITE = "the this that these those le la les der die das den el los las"
 
 # Each automaton: {(state, symbol): next state}; other symbols keep the state.
+AIMED, HURLED, THREATENED, DENIED, REPORTED = 4, 5, 2, 2, 2
 AUTOMATA = {
-    "insult": {(0, INSULT): 1},
-    "threat": {(0, THREAT): 1, (1, TARGET): 2},
-    "target": {(0, TARGET): 1},
-    "negation": {(0, NEGATION): 1},
-    "report": {(0, REPORT): 1},
+    # 1: someone was just named, 2: one insult aimed at nobody, 3: both.
+    "insult": {(0, TARGET): 1, (0, VICTIM): 1, (1, PAUSE): 0, (1, FAR): 0, (1, INSULT): AIMED,
+               (0, INSULT): 2, (2, TARGET): 3, (2, VICTIM): 3, (3, PAUSE): 2, (3, FAR): 2,
+               (2, INSULT): HURLED, (3, INSULT): AIMED},
+    # 1: a threat without a victim yet, 3: a victim before the verb.
+    "threat": {(0, THREAT): 1, (1, TARGET): THREATENED, (1, VICTIM): THREATENED, (0, VICTIM): 3,
+               (3, THREAT): THREATENED, (1, PAUSE): 0, (1, FAR): 0, (3, PAUSE): 0, (3, FAR): 0},
+    # 3: an insult or a threat that nothing before it denies.
+    "negation": {(0, NEGATION): 1, (1, PAUSE): 0, (1, FAR): 0, (1, INSULT): DENIED,
+                 (1, THREAT): DENIED, (0, INSULT): 3, (0, THREAT): 3},
+    # 3: as above; after a comma, 4, the reporting verb may follow.
+    "report": {(0, REPORT): 1, (1, FAR): 0, (1, INSULT): REPORTED, (1, THREAT): REPORTED,
+               (0, INSULT): 3, (0, THREAT): 3, (3, PAUSE): 4, (4, REPORT): REPORTED, (4, FAR): 3},
 }
 
 
@@ -64,17 +86,32 @@ def compose(automata: Iterable[dict]) -> tuple[list[tuple[int, ...]], np.ndarray
     automata = list(automata)
     states = list(product(*[range(1 + max(a.values())) for a in automata]))
     at = {s: i for i, s in enumerate(states)}
-    table = np.zeros((len(states), 6), np.int64)
+    table = np.zeros((len(states), len(SYMBOLS)), np.int64)
     for state in states:
-        for symbol in range(1, 6):
+        for symbol in SYMBOLS[1:]:
             table[at[state], symbol] = at[tuple(
                 a.get((s, symbol), s) for a, s in zip(automata, state))]
     return states, table
 
 
 STATES, TABLE = compose(AUTOMATA.values())
-# States in which a clause says something toxic: an insult, or a threat with its target.
-MATCHED = np.array([s[0] == 1 or s[1] == 2 for s in STATES])
+
+
+def meaning(state: tuple[int, ...]) -> int:
+    """What a clause that ends in ``state`` does: 0 nothing, else one of MEANINGS.
+
+    1 insults someone, 2 hurls several insults, 3 threatens someone; 4 to 6 deny
+    and 7 to 9 report the same.
+    """
+    insult, threat, negation, report = state
+    act = (3 if threat == THREATENED else 1 if insult == AIMED else 2 if insult == HURLED else 0)
+    return act and act + (6 if report == REPORTED else 3 if negation == DENIED else 0)
+
+
+MEANINGS = range(1, 10)
+# What each composed state means, and whether it holds one insult aimed at nobody.
+MEANING = [meaning(s) for s in STATES]
+LONE = [s[0] in (2, 3) and s[2] != DENIED and s[3] != REPORTED for s in STATES]
 
 
 class ClauseReader:
@@ -89,6 +126,7 @@ class ClauseReader:
         pairs = sorted({int(h): kind for kind, hashes in lexicon.items() for h in hashes}.items())
         self.known = np.array([h for h, _ in pairs], U64)
         self.kinds = np.array([k for _, k in pairs], np.int64)
+        self.definite = self.words(pa.array(DEFINITE.split()))[0]
 
     def words(self, column: pa.Array) -> tuple[np.ndarray, ...]:
         """Hashes of all runs of letters in lower case, their rows, bounds and bytes."""
@@ -100,29 +138,47 @@ class ClauseReader:
         return self.hasher.hash_spans(data, starts, ends), rows, starts, data, bounds
 
     def __call__(self, column: pa.Array) -> Iterator[list[int]]:
-        """For each text, the final states of the clauses that match."""
+        """For each text, what its clauses do, as numbers of MEANINGS."""
         hashes, rows, starts, data, bounds = self.words(column)
         found: dict[int, list[int]] = defaultdict(list)
         if len(self.known) and len(hashes):
             place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
             hit = np.flatnonzero(self.known[place] == hashes)
-            kinds, rows, starts = self.kinds[place[hit]], rows[hit], starts[hit]
+            kinds = self.kinds[place[hit]]
+            thing = np.isin(hashes[np.maximum(hit - 1, 0)], self.definite) & (kinds == INSULT)
+            hit, kinds = hit[~thing], kinds[~thing]
             # A clause number per word: full stops before it; texts never share a clause.
-            clause = np.cumsum(self.stops[data])[starts]
+            clause = np.cumsum(self.stops[data])[starts[hit]]
+            commas = np.cumsum(data == ord(","))[starts[hit]]
+            key = rows[hit] * (len(data) + 1) + clause
             # Only clauses with an insult or a threat can match.
-            key = rows * (len(data) + 1) + clause
             live = np.isin(key, key[(kinds == INSULT) | (kinds == THREAT)])
-            last, state = -1, 0
-            for k, row, kind in zip(key[live].tolist(), rows[live].tolist(), kinds[live].tolist()):
-                if k != last:
-                    if last >= 0 and MATCHED[state]:
-                        found[owner].append(state)
-                    last, state, owner = k, 0, row
-                state = TABLE[state, kind]
-            if last >= 0 and MATCHED[state]:
-                found[owner].append(state)
+            self._read(found, *(x[live].tolist() for x in (key, rows[hit], hit, commas, kinds)))
         return (found.get(i, []) for i in range(len(bounds) - 1))
 
+    @staticmethod
+    def _read(found: dict[int, list[int]], keys: list[int], rows: list[int], words: list[int],
+              commas: list[int], kinds: list[int]) -> None:
+        """Run the automaton over all words of the grammar and note what each clause does."""
+        lone = (-1, 0)          # the last insult aimed at nobody: its text and word
+        last = len(keys) - 1
+        state = TABLE[0, BREAK]
+        for i, (key, row, word, kind) in enumerate(zip(keys, rows, words, kinds)):
+            if i and key == keys[i - 1]:
+                if commas[i] != commas[i - 1]:
+                    state = TABLE[state, PAUSE]
+                if word - words[i - 1] > REACH:
+                    state = TABLE[state, FAR]
+            state = TABLE[state, kind]
+            if i == last or keys[i + 1] != key:
+                if MEANING[state]:
+                    found[row].append(MEANING[state])
+                elif LONE[state]:
+                    if lone[0] == row and word - lone[1] <= HURLED_WORDS:
+                        found[row].append(2)
+                    lone = row, word
+                state = TABLE[state, BREAK]
+
 
 def _seeds() -> dict[int, list[int]]:
     reader = ClauseReader({})
@@ -165,30 +221,30 @@ def learn_insults(texts: DataFrame) -> list[int]:
             .select("word").collect()]
 
 
-def weigh_states(texts: DataFrame, lexicon: dict[int, list[int]]) -> tuple[np.ndarray, float]:
-    """Chance that a text is toxic for each final state, and without any match."""
+def weigh_acts(texts: DataFrame, lexicon: dict[int, list[int]]) -> tuple[np.ndarray, float]:
+    """Chance that a text is toxic for each of MEANINGS, and without any match."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(lexicon)
         for part in chunks(batches, "text"):
             kinds = [s[0] if len(s := list(set(f))) == 1 else -2 if s else -1
                      for f in reader(part.column("text"))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds, pa.int32()), part.column("label")], names=["state", "label"])
+                [pa.array(kinds, pa.int32()), part.column("label")], names=["act", "label"])
 
-    rows = (texts.mapInArrow(run, "state int, label int").groupBy("state")
+    rows = (texts.mapInArrow(run, "act int, label int").groupBy("act")
             .agg(F.sum("label").alias("bad"), F.count("*").alias("n")).collect())
-    seen = {r["state"]: (r["bad"], r["n"]) for r in rows}
+    seen = {r["act"]: (r["bad"], r["n"]) for r in rows}
     # Before any label is seen: direct clauses are mostly toxic, negated or reported ones not.
-    prior = np.array([0.3 if s[3] or s[4] else 0.9 for s in STATES])
+    prior = [0.0] + [0.9 if m < 4 else 0.3 for m in MEANINGS]
     weights = np.array([(seen.get(i, (0, 0))[0] + 4 * p) / (seen.get(i, (0, 0))[1] + 4)
                         for i, p in enumerate(prior)])
     bad, n = seen.get(-1, (0, 0))
     return weights, (bad + 0.1) / (n + 10)
 
 
-def text_score(states: list[int], weights: np.ndarray, base: float) -> float:
+def text_score(acts: list[int], weights: np.ndarray, base: float) -> float:
     """Chance that a text is toxic, from its strongest clause."""
-    return 1 - (1 - base) * (1 - float(weights[states].max(initial=0.0)))
+    return 1 - (1 - base) * (1 - float(weights[acts].max(initial=0.0)))
 
 
 def score_toxicity(docs: DataFrame, lexicon: dict[int, list[int]], weights: np.ndarray,
@@ -211,13 +267,13 @@ def score_toxicity(docs: DataFrame, lexicon: dict[int, list[int]], weights: np.n
 
 def learn_grammar(docs: DataFrame, labels: DataFrame, allowed: Column,
                   max_rows: int = TRAINING_ROWS) -> tuple[dict[int, list[int]], np.ndarray, float]:
-    """Learn the lexicon and the state weights from allowed labelled documents."""
+    """Learn the lexicon and the weights from allowed labelled documents."""
     texts = labelled_texts(docs, labels, "toxic", allowed, max_rows)
     lexicon = _seeds()
     signed = [int(np.int64(h).astype(U64)) for h in learn_insults(texts)]
     taken = {h for hashes in lexicon.values() for h in hashes}
     lexicon[INSULT] = lexicon[INSULT] + [h for h in signed if h not in taken]
-    return lexicon, *weigh_states(texts, lexicon)
+    return lexicon, *weigh_acts(texts, lexicon)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,21 @@ def test_clauses_not_words_decide(spark):
     assert toxicity.drop_toxic(rows, none).count() == 7
 
 
+def test_insults_need_someone_they_are_aimed_at(spark):
+    clean = ["Take out the trash.", "The circus has a clown.", "Kill your darlings is advice for writers.",
+             "You take out the trash.", "The clown wore a stupid hat.", "He is no idiot.",
+             '"You are an idiot," he said.']
+    toxic = ["No, you are an idiot.", "You pathetic loser", "Ich werde dich töten.", "Stupid worthless scum!",
+             "IDIOT! MORON!"]
+    labels = spark.read.parquet(f"{ROOT}/labels.parquet")
+    learned = toxicity.learn_grammar(spark.read.parquet(f"{ROOT}/documents.parquet"), labels, F.lit(True))
+    seeds = toxicity.learn_grammar(labels.selectExpr("doc_id", "'' AS text"), labels.limit(0), F.lit(True))
+    rows = spark.createDataFrame(list(enumerate(clean + toxic)), "doc_id long, text string")
+    for grammar in (learned, seeds):
+        got = {r.doc_id: r.score >= 0.5 for r in toxicity.score_toxicity(rows, *grammar).collect()}
+        assert [i for i in sorted(got) if got[i]] == list(range(len(clean), len(clean + toxic)))
+
+
 def test_reported_insults_do_not_add_up_in_a_long_text(spark):
     report = "The day was fine. He said you are an idiot. She is not a loser. " * 500
     rows = spark.createDataFrame([(0, report), (1, report + "You are an idiot.")], "doc_id long, text string")
@@ -153,3 +168,11 @@ def test_nearest_neighbours_match_brute_force(spark, monkeypatch, reach, least):
         assert reach < 1 or near == want
     assert hits >= least * 150
     assert vector_search.nearest_neighbours(df.limit(0), df).collect() == []
+
+
+def test_rows_that_share_an_id_are_searched_apart(spark):
+    rows = [(0, [1.0, 0.0]), (0, [5.0, 0.0]), (0, [5.0, 0.0]), (1, [2.0, 0.0]), (2, [6.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(df, df.where("vec_id = 0"), k=2, reach=1.0).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [
+        (1, 0, 0.0), (1, 0, 0.0), (1, 1, 1.0), (2, 0, 4.0), (2, 2, 1.0), (2, 2, 1.0)]
