@@ -2,17 +2,19 @@
 
 Addresses, IP numbers, card and phone numbers are found by their form.  Removing them
 is not enough when a word only ever appears beside one of them: it still names the
-protected entity.  How much a word discloses is its pointwise mutual information with
-the entity, as a share of the entity's own information:
-
-    1 + log2 P(entity near | word) / -log2 P(entity)
-
-A word that tells nothing new scores 0 or less, one that occurs only near the entity 1.
-From ``GENERALISE`` on the word is replaced by its kind, from ``REMOVE`` on it is deleted,
-wherever it stands in a text that holds the entity.  Counts are of different texts, since
-copies are no new evidence.  Most entities occur once or twice, so every pair is scored,
-and P(entity near | word) starts from P(entity) as if that had been seen ``PRIOR`` times:
-little evidence lowers the score but never rules a word out.
+protected entity.  What counts is how many bits of information someone who knows the
+word still lacks to know the entity:
+
+    -log2 P(entity near | word)
+
+At ``GENERALISE`` bits or fewer the word is replaced by its kind, at ``REMOVE`` bits or
+fewer it is deleted, wherever it stands in a text that holds the entity.  Counts are of
+different texts, since copies are no new evidence.  The probability is a cautious one, as
+if the word had been seen ``PRIOR`` times more without the entity: a word seen once, beside
+an entity, is generalised, and only more evidence removes it.  Texts that hold neither the
+word nor the entity don't matter, so a larger corpus judges the same evidence alike.  An
+entity that stands in a large part of all texts is no secret: a word must also tell at least
+``GAIN`` bits more than the entity's own frequency does.
 """
 
 from __future__ import annotations
@@ -30,7 +32,9 @@ from ledgerlane.session import bounded_broadcast, store
 from ledgerlane.sources.tables import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-GENERALISE, REMOVE = 0.8, 0.95
+# Missing bits of information: 1 is an even chance, a third is four in five.
+GENERALISE, REMOVE = 1.0, 1 / 3
+GAIN = 1.0
 PRIOR = 1.0
 # Words and characters on each side of an entity that count as near.
 REACH_WORDS = 8
@@ -156,18 +160,18 @@ def disclosing_words(texts: DataFrame, generalise: float = GENERALISE,
             .mapInArrow(_count_texts, "term string, uses double")
             .groupBy("term").agg(F.round(F.sum("uses")).alias("uses"))
             .join(near.select("term").distinct(), "term"))
-    chance = F.least(F.col("texts") / F.lit(float(max(copies.count(), 1))), F.lit(0.5))
-    share = (F.col("beside") + PRIOR * chance) / (F.col("uses") + PRIOR)
+    chance = F.col("texts") / F.lit(float(max(copies.count(), 1)))
+    missing = -F.log2(F.col("beside") / (F.col("uses") + PRIOR))
     told = (beside.join(bounded_broadcast(uses), "term")
             .join(bounded_broadcast(holders.groupBy("entity").agg(F.count("*").alias("texts"))),
                   "entity")
-            .select("entity", "term", (1 - F.log2(share) / F.log2(chance)).alias("disclosed"))
-            .where(F.col("disclosed") >= generalise))
-    kind = F.when(F.col("disclosed") >= remove, "removed").otherwise("term")
+            .where((missing <= generalise) & (missing + GAIN <= -F.log2(chance)))
+            .select("entity", "term", missing.alias("missing")))
+    kind = F.when(F.col("missing") <= remove, "removed").otherwise("term")
     # Few entities share a disclosing word, while one entity may have very many words.
     return (held.where("entity is null").select("key", "term")
             .join(bounded_broadcast(told), "term").join(holders, ["key", "entity"])
-            .groupBy("key", "term").agg(F.max("disclosed").alias("disclosed"))
+            .groupBy("key", "term").agg(F.min("missing").alias("missing"))
             .groupBy("key").agg(F.collect_list(F.struct(kind.alias("kind"), "term")).alias("terms")))
 
 

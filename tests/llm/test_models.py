@@ -128,6 +128,21 @@ def test_words_beside_entities_seen_once_or_twice_are_taken_out(spark):
     assert "Ostrava" not in got[2] and "number" in got[2] and got[9] == texts[9]
 
 
+def test_unrelated_texts_change_no_decision(spark):
+    # Made-up people: Quillon is always beside the address, "rarely" once in four texts.
+    texts = [f"Quillon rarely has quill@mail.example.com in {w}" for w in ("May", "June", "July", "March")]
+    texts += [f"it rarely has rain in {w}" for w in "May June July March April August fall spring".split()]
+    texts += ["Ostrava has ost@mail.example.com in May", "it has more in June"]
+    want = None
+    for others in (0, 20_000):
+        rows = spark.createDataFrame(list(enumerate(texts + [f"x{i} y" for i in range(others)])),
+                                     "doc_id long, text string")
+        got = {r.doc_id: r.clean_text for r in personal_data.sanitise(rows).where("doc_id < 14").collect()}
+        assert want in (None, got)
+        want = got
+    assert want[0] == " rarely has [email] in May" and want[12] == "[term] has [email] in May"
+
+
 def test_disclosing_words_are_taken_out_of_the_whole_text(spark):
     far = "plain words that say nothing " * 40
     texts = [f"Quillon has quill@mail.example.com now. {far}So Quillon left; QUILLON!"]
