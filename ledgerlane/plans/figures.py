@@ -48,7 +48,9 @@ def rolling_figures(summaries: DataFrame, days: int = DAYS) -> DataFrame:
     Each day's summaries are merged first, so what is repeated for the days after it does not
     grow with the number of files.
     """
-    merged = (F.sum("lines").alias("lines"), F.hll_union_agg("orders").alias("orders"),
+    # Merging no sketch at all gives one of Spark's default size, which fits no other.
+    orders = F.when(F.count("orders") > 0, F.hll_union_agg("orders"))
+    merged = (F.sum("lines").alias("lines"), orders.alias("orders"),
               F.kll_merge_agg_float("amounts", F.lit(KLL_SIZE)).alias("amounts"))
     daily = summaries.groupBy("tenant", "day").agg(*merged)
     reached = daily.withColumn("day", F.explode(F.sequence(
@@ -60,9 +62,9 @@ def rolling_figures(summaries: DataFrame, days: int = DAYS) -> DataFrame:
         return F.when(F.kll_sketch_get_n_float("amounts") > 0,
                       F.kll_sketch_get_quantile_float("amounts", F.lit(share)))
 
-    orders = F.coalesce(F.hll_sketch_estimate("orders"), F.lit(0)).cast("double")
+    distinct = F.coalesce(F.hll_sketch_estimate("orders"), F.lit(0)).cast("double")
     return figures.select(
-        "tenant", "day", "lines", orders.alias("distinct_orders"),
+        "tenant", "day", "lines", distinct.alias("distinct_orders"),
         quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
 
 

@@ -62,3 +62,13 @@ def test_new_files_update_the_figures_without_rereading_others(spark, workdir):
     assert abs(one.p50 - 500) <= 10 and abs(one.p90 - 900) <= 10
     assert (last.distinct_orders, last.p50, last.p90) == (2.0, 7.0, 5000.5)
     assert (found["B", 1].distinct_orders, found["B", 1].p50) == (0.0, None)
+
+
+def test_figures_cover_days_with_and_without_clean_lines(spark, workdir):
+    from ledgerlane.plans.figures import rolling_order_figures
+    _landed(spark, workdir, 0, [("A", [])])
+    _landed(spark, workdir, 2, [("A", [(str(i), "10") for i in range(1000)])])
+    _landed(spark, workdir, 4, [("A", [])])
+    found = {r.day.day: r for r in rolling_order_figures(spark, workdir).collect()}
+    assert {day: r.lines for day, r in found.items()} == {1: 0, 3: 1000, 5: 1000}
+    assert found[1].distinct_orders == 0 and abs(found[5].distinct_orders - 1000) <= 20
