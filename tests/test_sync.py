@@ -32,6 +32,21 @@ def test_only_changed_ranges_are_written(spark, workdir):
     assert sync.sync_copy(source, copy, "ID", width=10).isEmpty()
 
 
+def test_small_ranges_share_folders(spark, workdir):
+    copy = f"{workdir}/copy"
+    rows = [(i, f"t{i}", None, 1.0) for i in range(3000)]
+    sync.write_copy(spark.createDataFrame(rows, SCHEMA), copy, "ID", width=1000)
+    before = _files(copy)
+    source = spark.createDataFrame([(i, "new" if i == 5 else a, b, v) for i, a, b, v in rows
+                                    if not 2000 <= i and i != 17], SCHEMA)
+    changes = {r.ID: r.change for r in sync.sync_copy(source, copy, "ID", width=1000, step=10).collect()}
+    assert changes == {5: "update", 17: "delete", **{i: "delete" for i in range(2000, 3000)}}
+    assert {f.split("key_range=")[1].split("/")[0] for f in _files(copy) if f in before} == {"1"}
+    found = sync.read_copy(spark, copy, SCHEMA).drop(sync.SPAN)
+    assert found.exceptAll(source).isEmpty() and source.exceptAll(found).isEmpty()
+    assert sync.sync_copy(source, copy, "ID", width=1000, step=10).isEmpty()
+
+
 def _landed(spark, folder, day, files):
     """Files of one order line per value, with a header line that reads as data."""
     rows = [(f"{tenant}/data_catalog/s/{day}-{k}.csv", line, order, value, None, None, None, None, None,
