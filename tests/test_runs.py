@@ -157,3 +157,15 @@ def test_failed_landing_run_keeps_the_outcomes_of_earlier_copies(spark, workdir)
     assert [r.key for r in rows if not r.ok] == ["B/raw_data/erp/b.csv"]
     assert sum(r.ok for r in rows) >= 20
     assert not os.path.exists(os.path.join(workdir, "A/data_catalog"))
+
+
+def test_clean_files_of_different_tenants_have_different_names(spark, workdir):
+    import glob
+    import os
+    from ledgerlane.operators.cleaning import CLEAN_SCHEMA
+    from ledgerlane.plans.cleaning import write_clean
+    tenants = [f"{t}{i}" for i in range(10) for t in "Tt"]
+    rows = [(str(n), 1.0, None, t, "2024-03-05") for t in tenants for n in range(3)]
+    write_clean(spark.createDataFrame(rows, CLEAN_SCHEMA), workdir, tenants)
+    names = [os.path.basename(f) for f in glob.glob(f"{workdir}/**/*.parquet", recursive=True)]
+    assert len(names) == len(set(names)) == len(tenants)
