@@ -169,3 +169,26 @@ def test_clean_files_of_different_tenants_have_different_names(spark, workdir):
     write_clean(spark.createDataFrame(rows, CLEAN_SCHEMA), workdir, tenants)
     names = [os.path.basename(f) for f in glob.glob(f"{workdir}/**/*.parquet", recursive=True)]
     assert len(names) == len(set(names)) == len(tenants)
+
+
+def test_line_breaks_of_all_tables_are_found_in_one_pass(spark, workdir, monkeypatch):
+    """Tenants and files made up for the test; the .gz file is plain text and can't be read."""
+    owners = {"A": "db_pass_1", "a": "db_pass_1", "B e+ 100% è": "db_pass_2"}
+    sizes = {}
+    for t in owners:
+        for name, note in (("plain", '"says ""hi"""'), ("broken", '"two\nlines"')):
+            _write(workdir, f"{t}/data_catalog/{name}/a.csv", f"id;note\n1;{note}\n")
+            folder = f"{workdir}/{t}/data_catalog/{name}"
+            sizes[folder] = os.path.getsize(f"{folder}/a.csv") if name == "broken" else 0
+    _write(workdir, "A/data_catalog/packed/a.csv.gz", "id\n1\n")
+    assert catalog.folders_spanning_lines(spark, list(sizes)) == sizes
+    alone, spans_lines = [], catalog.spans_lines
+    monkeypatch.setattr(catalog, "spans_lines", lambda s, p: alone.append(p) or spans_lines(s, p))
+    registry = spark.createDataFrame(list(owners.items()), "tenant string, catalog_db string")
+    names = R.register_tenant_tables(spark, workdir, registry, list(owners))
+    assert alone == [f"{workdir}/A/data_catalog/packed"]
+    assert sorted(names) == [f"db_pass_{i}.{n}" for i in (1, 2) for n in ("broken", "plain")]
+    for db, copies in (("db_pass_1", 2), ("db_pass_2", 1)):
+        rows = catalog.read_table(spark, db, "broken").collect()
+        assert [r.note for r in rows] == ["two\nlines"] * copies
+        spark.sql(f"DROP DATABASE {db} CASCADE")
