@@ -1,5 +1,6 @@
 """Archived snapshots of files made up for the test: text, random bytes, runs, nothing."""
 
+import glob
 import hashlib
 import io
 import os
@@ -35,6 +36,16 @@ def test_a_changed_line_costs_one_chunk_and_all_files_come_back(spark, workdir):
         assert all(open(f"{back}/{k}", "rb").read() == v for k, v in files.items())
 
 
+def test_spark_handles_places_not_contents(spark, workdir):
+    os.makedirs(f"{workdir}/files")
+    with open(f"{workdir}/files/random", "wb") as f:
+        f.write(random.Random(5).randbytes(4_000_000))
+    keys = spark.createDataFrame([("random",)], "key string")
+    S.archive_snapshot(keys, f"{workdir}/files", f"{workdir}/archive", 1).collect()
+    tables = glob.glob(f"{workdir}/archive/**/*.parquet", recursive=True)
+    assert 0 < sum(map(os.path.getsize, tables)) < 400_000
+
+
 def test_cuts_do_not_depend_on_how_a_file_is_read(monkeypatch):
     data = random.Random(3).randbytes(200_000)
     whole = list(S.chunks_of(io.BytesIO(data)))
