@@ -192,3 +192,53 @@ def test_line_breaks_of_all_tables_are_found_in_one_pass(spark, workdir, monkeyp
         rows = catalog.read_table(spark, db, "broken").collect()
         assert [r.note for r in rows] == ["two\nlines"] * copies
         spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def test_types_of_all_tables_are_those_that_spark_infers(spark, workdir):
+    """Values made up for the test; every list is one column of a table."""
+    from ledgerlane.sources.csv_dialect import DIALECT
+    from ledgerlane.sources.inference import infer_columns
+    columns = [["7", "-8"], ["007", "99999999999"], ["5", "12345678901234567890"], ["1", "2.5"],
+               ["1E30", "12345678901234567890"], [" 7 ", "NaN"], ["nan", "1"], ["2024-01-05", "2024-02-29"],
+               ["2024-01-05", "2024-02-30"], ["2024-01-05", "5"], ["2024-01-05T10:11:12.123456Z", ""],
+               ["2024-01-05", "2024-01-05T10:11:12.123456Z"], ["true", "FALSE"], ["true", "1"], ["", ""],
+               ["", "3"], ["1,5", "2"], ['"a;b"', '"says ""hi"""'], ["05/01/2024", "x"]]
+    header = ";".join(["Id", "id", "", '"a;x"', *(f"c{i}" for i in range(4, len(columns)))])
+    body = "\n".join(";".join(c[i] for c in columns) for i in (0, 1))
+    _write(workdir, "a è+/mixed/a.csv", f"{header}\n{body}\n")
+    _write(workdir, "a è+/mixed/b.csv", f"{header}\n{body.splitlines()[0]}\n")
+    _write(workdir, "b/broken/a.csv", 'id;note;day\n1;"two\nlines";2024-01-05\n2;3;\n')
+    _write(workdir, "b/narrow/a.csv", "only\n1\n")
+    folders = [f"{workdir}/{f}" for f in ("a è+/mixed", "b/broken", "b/narrow")]
+    got = infer_columns(spark, {f: i for i, f in enumerate(folders)},
+                        catalog.folders_spanning_lines(spark, folders))
+    for i, folder in enumerate(folders):
+        want = spark.read.options(**DIALECT).csv(folder, header=True, inferSchema=True, multiLine=i == 1)
+        assert got[i] == {f.name: f.dataType.simpleString() for f in want.schema}
+
+
+def test_registering_and_cleaning_take_no_more_jobs_for_more_tenants(spark, workdir):
+    """Tenants and rows made up for the test; two of them share a database."""
+    jobs = []
+    for n in (3, 12):
+        root, dbs = f"{workdir}/{n}", {f"T{i}": f"db_jobs_{n}_{i}" for i in range(n)}
+        dbs["t0"] = dbs["T0"]
+        for i, t in enumerate(dbs):
+            _write(root, f"{t}/data_catalog/sales_and_accounting_raw/a.csv", _sales(
+                [(f"{i}-{k}", "5,00", "", "", "", "", "") for k in range(3)]))
+            _write(root, f"{t}/data_catalog/notes/a.csv", f"id;n{i % 2}\n{i};x\n")
+        registry = spark.createDataFrame(list(dbs.items()), "tenant string, catalog_db string")
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+        names = R.register_tenant_tables(spark, root, registry, list(dbs),
+                                         {"sales_and_accounting_raw": C.RAW_TEXT_COLUMNS})
+        assert len(names) == 2 * n
+        reports = R.clean_tenants(spark, list(dbs), dbs, f"{root}/out", RUN_TS)
+        jobs.append(max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before)
+        assert {r["tenant"]: (r["input_rows"], r["kept"]) for r in reports} == dict.fromkeys(dbs, (2, 2))
+        for i, t in enumerate(dbs):
+            assert sorted(r.IDCOMMESSA for r in J.read_clean(spark, f"{root}/out", t).collect()) == [
+                f"{i}-1", f"{i}-2"]
+        assert spark.table(f"{dbs['T1']}.notes").dtypes == [("id", "int"), ("n1", "string")]
+        for db in set(dbs.values()):
+            spark.sql(f"DROP DATABASE {db} CASCADE")
+    assert 0 < jobs[1] <= jobs[0] + 3
