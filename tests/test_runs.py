@@ -219,6 +219,8 @@ def test_types_of_all_tables_are_those_that_spark_infers(spark, workdir):
 
 def test_registering_and_cleaning_take_no_more_jobs_for_more_tenants(spark, workdir):
     """Tenants and rows made up for the test; two of them share a database."""
+    # Jobs are counted outside any group, and earlier tests leave one set.
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     jobs = []
     for n in (3, 12):
         root, dbs = f"{workdir}/{n}", {f"T{i}": f"db_jobs_{n}_{i}" for i in range(n)}
